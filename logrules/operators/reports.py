@@ -141,3 +141,31 @@ def report_lines(records: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rule_report_by_batch(records: DataFrame, batch: str = "batch_start") -> DataFrame:
+    """The six rules run on every batch of ``records`` at once: (batch, rule, id, userAgent, value).
+
+    Each batch present gets both counts (0 when none), its alerts, at most one
+    largest 200 row, and one repetition row per client; all in a few grouped
+    aggregations instead of one job per batch.
+    """
+    code = F.col("responseCode")
+    counts = records.groupBy(batch).agg(F.count_if(code == 404).alias("c404"), F.count_if(code == 503).alias("c503"))
+    null_s = F.lit(None).cast("string")
+    parts = [
+        counts.select(batch, F.lit("count_404").alias("rule"), null_s.alias("id"), null_s.alias("userAgent"),
+                      F.col("c404").cast("long").alias("value")),
+        counts.select(batch, F.lit("count_503"), null_s, null_s, F.col("c503").cast("long")),
+        records.where(code == 503).select(batch, F.lit("alerts_503"), "id", "userAgent", F.lit(None).cast("long")),
+        records.where(code == 404).select(batch, F.lit("alerts_404"), "id", "userAgent", F.lit(None).cast("long")),
+    ]
+    best = (records.where(code == 200).groupBy(batch)
+            .agg(F.max(earliest_largest(F.col("responseSize"), F.col("id"))).alias("b")))
+    parts.append(best.select(batch, F.lit("largest_200"), F.col("b.id"), null_s, F.col("b._size").cast("long")))
+    reps = records.groupBy(batch, "id").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(reps.select(batch, F.lit("id_repetitions"), "id", null_s, F.col("n").cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out

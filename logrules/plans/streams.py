@@ -102,6 +102,17 @@ def access_log_stream_by_key(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return versions.read(versions.latest()).select("id", *PAYLOAD_FIELDS, "partition", "offset")
 
 
+def access_log_stream(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The main job with one verdict per 20-second batch; the final stored record per client."""
+    run = new_run_dir(spark, "access_log_stream")
+    seed = stored_records(spark, tables_dir, as_of).select("id", *PAYLOAD_FIELDS)
+    _drain(jobs.start_access_log_by_batch(message_stream(spark, tables_dir, max_files_per_trigger), seed, run,
+                                          f"{run}/checkpoint", trigger=DRAIN))
+    versions = VersionedTable(spark, f"{run}/state")
+    return versions.read(versions.latest()).select("id", *PAYLOAD_FIELDS, "last_batch")
+
+
 def final_state_by_key(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The same final state computed on the whole table in one aggregation."""
     from logrules.operators.reconcile import final_state_by_key as compute

@@ -248,7 +248,7 @@ def merge_state_by_key(state: DataFrame, records: DataFrame) -> DataFrame:
 
 def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,
                             client_factory: Callable[[], IndexClient] | None = None,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, archive: bool = True) -> StreamingQuery:
     """The main job, judging each record against its client's running record.
 
     Per micro-batch: admit messages once, archive raw lines, quarantine
@@ -265,7 +265,8 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
         s = df.sparkSession
         fresh = MessageLedger(s, f"{root}/ledger").admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         lines = _lines(fresh, ACCESS_LOG_TOPIC)
-        archive_lines(lines, f"{root}/archive", batch_id)
+        if archive:
+            archive_lines(lines, f"{root}/archive", batch_id)
         valid, rejects = parse_stream_lines(lines)
         write_batch(rejects, f"{root}/quarantine", batch_id)
         valid = valid.persist()
@@ -290,3 +291,83 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
         fresh.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
+
+
+def _snapshot_base(meta, b_min: int) -> tuple[int, int]:
+    """The newest snapshot no later batch invalidated and that ends before ``b_min``.
+
+    A snapshot holds the state through its ``through`` batch; a batch that
+    later brought records at or before that point makes it stale.
+    """
+    rows = sorted(meta, key=lambda r: r["version"])
+    best = (0, None)
+    for r in rows:
+        through = r["through"]
+        later = [x["b_min"] for x in rows if x["version"] > r["version"] and x["b_min"] is not None]
+        stale = any(m <= through for m in later) or (through is not None and b_min <= through)
+        if not stale:
+            best = (r["version"], through)
+    return best
+
+
+def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,
+                              client_factory: Callable[[], IndexClient] | None = None,
+                              trigger: dict | None = None, archive: bool = True) -> StreamingQuery:
+    """The main job with one verdict per 20-second batch, as the original job behaves.
+
+    Per micro-batch: admit messages once, archive raw lines, quarantine
+    unparsable lines and keep valid records. Then the state is brought up to
+    date from the newest snapshot that is still exact (no record arrived
+    since for a batch it already covers), folding only the records after it;
+    in-order traffic refolds a batch or two, a late message refolds from just
+    before its batch. The six report rules run on every refolded batch's
+    emitted records, and emitted records are indexed, skipping batches that
+    emit none.
+    """
+    from logrules.operators.batch_state import SEED_BUCKET, _full_seed, batch_scope_state
+
+    spark = stream.sparkSession
+    versions = VersionedTable(spark, f"{root}/state")
+    meta_root = f"{root}/meta"
+    if versions.latest() is None:
+        versions.write(_full_seed(seed), 0)
+        spark.createDataFrame([(0, SEED_BUCKET, None)], "version long, through long, b_min long") \
+            .write.mode("overwrite").parquet(f"{meta_root}/v=0")
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        fresh = MessageLedger(s, f"{root}/ledger").admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
+        lines = _lines(fresh, ACCESS_LOG_TOPIC)
+        if archive:
+            archive_lines(lines, f"{root}/archive", batch_id)
+        valid, rejects = parse_stream_lines(lines)
+        write_batch(rejects, f"{root}/quarantine", batch_id)
+        write_batch(valid.withColumn("bucket", micros(floor_time("timestamp", BATCH_SECONDS))),
+                    f"{root}/records", batch_id)
+        fresh.unpersist()
+        b_min = s.read.parquet(batch_folder(f"{root}/records", batch_id)).agg(F.min("bucket")).first()[0]
+        if b_min is None:
+            return
+        # Snapshot bookkeeping: one small row per micro-batch.
+        meta = [r.asDict() for r in s.read.parquet(meta_root).where(F.col("version") <= batch_id).collect()]
+        base_version, through = _snapshot_base(meta, b_min)
+        todo = (s.read.parquet(f"{root}/records").where(F.col("batch_id") <= batch_id)
+                .where(F.col("bucket") > F.lit(through if through is not None else SEED_BUCKET))
+                .drop("batch_id", "bucket"))
+        state, batches, emitted = batch_scope_state(todo, versions.read(base_version))
+        versions.write(state, batch_id + 1)
+        new_through = s.read.parquet(f"{root}/records").where(F.col("batch_id") <= batch_id) \
+            .agg(F.max("bucket")).first()[0]
+        s.createDataFrame([(batch_id + 1, new_through, b_min)], "version long, through long, b_min long") \
+            .write.mode("overwrite").parquet(f"{meta_root}/v={batch_id + 1}")
+        emitted = emitted.persist()
+        write_batch(reports.rule_report_by_batch(emitted), f"{root}/reports", batch_id)
+        write_batch(batches, f"{root}/batches", batch_id)
+        if not emitted.isEmpty():
+            docs = log_documents(emitted)
+            write_batch(docs, f"{root}/index", batch_id)
+            if client_factory is not None:
+                publish(docs, client_factory)
+        emitted.unpersist()
+
+    return _start(stream, run, checkpoint, trigger)

@@ -4,8 +4,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logrules.operators import reconcile
+from logrules.operators.batch_state import batch_scope_state
 from logrules.plans import audit, streams, traffic
 from logrules.plans.ingest import valid_rows
 from logrules.sources.state_store import stored_records
@@ -16,12 +18,18 @@ from logrules.streaming.source import file_message_stream
 from tests.helpers import assert_same_rows, tables_dir
 
 DRAIN = {"availableNow": True}
+PAYLOAD_ID = ["id", "date", "requestType", "requestPage", "httpProtocolVersion", "responseCode", "responseSize",
+              "userAgent"]
 
 
-def split_log(spark, folder, target, pieces=4):
-    """Copy the message log into several files cut by offset, copies of a message in different files."""
+def split_log(spark, folder, target, pieces=4, by_time=False):
+    """Copy the message log into several files: cut by time, or spread so copies land in different files."""
     msgs = spark.read.parquet(f"{folder}/log_messages.parquet")
-    with_piece = msgs.withColumn("_piece", F.pmod(F.monotonically_increasing_id(), F.lit(pieces)))
+    if by_time:
+        piece = F.least(F.floor(F.percent_rank().over(Window.orderBy("timestamp")) * pieces), F.lit(pieces - 1))
+    else:
+        piece = F.pmod(F.monotonically_increasing_id(), F.lit(pieces))
+    with_piece = msgs.withColumn("_piece", piece)
     paths = []
     for i in range(pieces):
         path = os.path.join(target, f"part{i}")
@@ -73,7 +81,9 @@ def test_streams_survive_cuts_and_restart(spark, tmp_path):
             jobs.start_running_client_counts(stream, f"{run}/counts", f"{run}/updates", f"{run}/l1",
                                              f"{run}/c1", trigger=DRAIN),
             jobs.start_alerts(stream, f"{run}/alerts", f"{run}/l2", f"{run}/c2", trigger=DRAIN),
-            jobs.start_access_log_by_key(stream, seed, f"{run}/main", f"{run}/c3", trigger=DRAIN),
+            jobs.start_access_log_by_key(stream, seed, f"{run}/main", f"{run}/c3", trigger=DRAIN, archive=False),
+            jobs.start_access_log_by_batch(stream, seed.select(*PAYLOAD_ID), f"{run}/batch", f"{run}/c4",
+                                           trigger=DRAIN, archive=False),
         ]:
             q.awaitTermination()
             assert q.exception() is None
@@ -96,6 +106,41 @@ def test_streams_survive_cuts_and_restart(spark, tmp_path):
         "id", "date", "requestType", "requestPage", "httpProtocolVersion", "responseCode", "responseSize",
         "userAgent", "partition", "offset").toPandas()
     assert_same_rows(final, reconcile.final_state_by_key(records, seed).toPandas())
+    assert_same_rows(latest_state(spark, f"{run}/batch"), whole_table_batch_state(records, seed))
+
+
+def latest_state(spark, root):
+    state = VersionedTable(spark, f"{root}/state")
+    return state.read(state.latest()).select(*PAYLOAD_ID, "last_batch").toPandas()
+
+
+def whole_table_batch_state(records, seed):
+    state, _, _ = batch_scope_state(records, seed.select(*PAYLOAD_ID))
+    return state.select(*PAYLOAD_ID, "last_batch").toPandas()
+
+
+def test_batch_scope_stream_in_time_order(spark, tmp_path):
+    """Files cut by time: each micro-batch resumes from the previous snapshot."""
+    folder = tables_dir("sf0.001")
+    paths = split_log(spark, folder, str(tmp_path / "pieces"), pieces=3, by_time=True)
+    inbox, run = str(tmp_path / "inbox"), str(tmp_path / "run")
+    stage_files(paths, inbox, 3)
+    seed = stored_records(spark, folder)
+    stream = file_message_stream(spark, inbox, "*.parquet", max_files_per_trigger=1)
+    q = jobs.start_access_log_by_batch(stream, seed.select(*PAYLOAD_ID), run, f"{run}/c", trigger=DRAIN,
+                                       archive=False)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert_same_rows(latest_state(spark, run), whole_table_batch_state(valid_rows(spark, folder), seed))
+    reports = spark.read.parquet(f"{run}/reports")
+    assert set(r.rule for r in reports.select("rule").distinct().collect()) >= {"count_404", "id_repetitions"}
+
+
+def test_batch_scope_stream_equals_fold(spark):
+    folder = tables_dir("odd")
+    got = streams.access_log_stream(spark, folder).toPandas()
+    expected = whole_table_batch_state(valid_rows(spark, folder), stored_records(spark, folder))
+    assert_same_rows(got, expected)
 
 
 def test_by_key_stream_equals_whole_table(spark):
