@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -61,7 +62,7 @@ def _assembler():
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)]
 
 
-def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05) -> DataFrame:
+def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05, max_iter: int = 30) -> DataFrame:
     """A bot score in [0, 1] for every client of the log, learned from reviewed clients.
 
     Logistic regression on standardized behaviour features; training rows
@@ -70,9 +71,13 @@ def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05) -> Data
     """
     feats = client_features(records).na.fill(0.0, FEATURES)
     lab = labels.select(F.col("ip").alias("id"), (F.col("label") == "bot").cast("double").alias("y"))
-    train = feats.join(lab, "id")
+    # Only reviewed clients train, so the cached training set is small; without it every
+    # solver iteration would recompute the feature aggregation over the whole log.
+    train = feats.join(lab, "id").persist()
     model = Pipeline(stages=[*_assembler(), LogisticRegression(featuresCol="features", labelCol="y",
-                                                               regParam=reg, elasticNetParam=0.0)]).fit(train)
+                                                               regParam=reg, elasticNetParam=0.0,
+                                                               maxIter=max_iter)]).fit(train)
+    train.unpersist()
     scored = model.transform(feats.join(lab, "id", "left"))
     p_bot = vector_to_array("probability")[1]
     return scored.select("id", p_bot.alias("p_bot"),
@@ -83,7 +88,10 @@ def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05) -> Data
 def client_clusters(records: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Clients grouped by behaviour with k-means on standardized features."""
     feats = client_features(records).na.fill(0.0, FEATURES)
+    # One row per client, spilled to disk if needed, so k-means iterations do not rescan the log.
+    train = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[*_assembler(), KMeans(k=k, seed=seed, featuresCol="features",
-                                                   predictionCol="cluster")]).fit(feats)
+                                                   predictionCol="cluster")]).fit(train)
+    train.unpersist()
     return model.transform(feats).select("id", F.col("cluster").cast("int").alias("cluster"), "requests",
                                          *FEATURES[1:])

@@ -33,9 +33,12 @@ def running(df: DataFrame, key: list[str], order: list[str | Column], value: Col
     d = df.withColumn("_chunk", chunk).withColumn("_v", value)
     per_chunk = d.groupBy(*key, "_chunk").agg(agg_fn("_v").alias("_chunk_v"))
     if frame == "after":
-        chunk_frame = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-        row_frame = (Window.partitionBy(*key, "_chunk").orderBy(*order)
-                     .rowsBetween(1, Window.unboundedFollowing))
+        # A frame reaching to the end of the partition is recomputed per row by Spark; the same
+        # rows are a running frame over the reversed order, which is computed in one pass.
+        backwards = [F.desc(c) if isinstance(c, str) else c.desc() for c in order]
+        chunk_frame = Window.partitionBy(*key).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+        row_frame = (Window.partitionBy(*key, "_chunk").orderBy(*backwards)
+                     .rowsBetween(Window.unboundedPreceding, -1))
     else:
         chunk_frame = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         end = Window.currentRow if frame == "upto" else -1
