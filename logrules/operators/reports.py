@@ -105,16 +105,28 @@ def rule_report(records: DataFrame) -> DataFrame:
     """All six rule results as one table (rule, id, userAgent, value).
 
     Every rule runs whatever the others return, so a batch without 200 rows
-    still gets its counts, alerts and repetitions. ``rule_order`` gives the
-    position of the rule for callers that want the fixed order back.
+    still gets its counts, alerts and repetitions. The rules share passes:
+    both counts and the largest 200 row come from one aggregation, both alert
+    rules from one filter, and the repetitions from one grouping.
     """
-    rules = report_rules()
-    parts = [_as_report_rows(name, rules[name](records)).withColumn("rule_order", F.lit(i))
-             for i, name in enumerate(RULE_ORDER)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", "id", "userAgent", "value")
+    code = F.col("responseCode")
+    null_s = F.lit(None).cast("string")
+    summary = records.agg(
+        F.count_if(code == 404).alias("c404"), F.count_if(code == 503).alias("c503"),
+        F.max(F.when(code == 200, earliest_largest(F.col("responseSize"), F.col("id")))).alias("b"))
+    singles = summary.select(F.explode(F.array(
+        F.struct(F.lit("count_404").alias("rule"), null_s.alias("id"), F.col("c404").cast("long").alias("value")),
+        F.struct(F.lit("count_503").alias("rule"), null_s.alias("id"), F.col("c503").cast("long").alias("value")),
+        F.struct(F.lit("largest_200").alias("rule"), F.col("b.id").alias("id"),
+                 F.col("b._size").cast("long").alias("value")))).alias("r"))
+    singles = singles.where(F.col("r.value").isNotNull()).select(
+        "r.rule", "r.id", null_s.alias("userAgent"), "r.value")
+    alerts_rows = records.where(code.isin(404, 503)).select(
+        F.when(code == 503, F.lit("alerts_503")).otherwise(F.lit("alerts_404")).alias("rule"),
+        "id", "userAgent", F.lit(None).cast("long").alias("value"))
+    reps = records.groupBy("id").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("id_repetitions").alias("rule"), "id", null_s.alias("userAgent"), F.col("n").cast("long").alias("value"))
+    return singles.unionByName(alerts_rows).unionByName(reps)
 
 
 def report_lines(records: DataFrame) -> DataFrame:
