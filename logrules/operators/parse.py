@@ -59,15 +59,20 @@ def valid_records(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC,
     gives two records.
     """
     tagged = parsed_messages(messages, topic)
-    return once(tagged.where(F.col(REASON).isNull()).select(*RECORD_COLUMNS, *extra))
+    # Filtering after the de-duplication keeps the split to one evaluation per line: a filter
+    # before it would be pushed under the projection and evaluate the split once per reference.
+    # A boolean flag (fixed width) keeps the de-duplication a hash aggregation where the other
+    # carried columns are fixed width too.
+    flagged = tagged.select(*RECORD_COLUMNS, *extra, F.col(REASON).isNull().alias("_valid"))
+    return once(flagged).where(F.col("_valid")).drop("_valid")
 
 
 def rejected_lines(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC) -> DataFrame:
     """One row per distinct message whose line does not parse: position, raw line, reason."""
     tagged = parsed_messages(messages, topic)
-    return once(tagged.where(F.col(REASON).isNotNull())
-                .select("partition", "offset", "timestamp", F.col("line").alias("raw"),
-                        F.col(REASON).alias("reason")))
+    return (once(tagged.select("partition", "offset", "timestamp", F.col("line").alias("raw"),
+                               F.col(REASON).alias("reason")))
+            .where(F.col("reason").isNotNull()))
 
 
 def parse_stream_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
