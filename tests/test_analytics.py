@@ -90,3 +90,18 @@ def test_client_clusters_cover_every_client(spark):
     assert out["id"].is_unique
     assert len(out) == valid_rows(spark, folder).select("id").distinct().count()
     assert out["cluster"].nunique() > 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.1"])
+def test_bot_classifier_held_out(spark, tables):
+    """Train on half of the reviewed clients (split by a hash of the address), score the other half."""
+    from logrules.operators.behaviour import bot_scores
+    folder = tables_dir(tables)
+    labels = analytics.review_labels_latest(spark, folder)
+    half = F.pmod(F.xxhash64("ip"), F.lit(2))
+    train, held = labels.where(half == 0), labels.where(half == 1)
+    scored = bot_scores(valid_rows(spark, folder), train)
+    joined = scored.join(held.withColumnRenamed("ip", "id"), "id").toPandas()
+    assert len(joined) >= 20
+    assert not joined["reviewed"].any()
+    assert _auc(joined["p_bot"], joined["label"] == "bot") >= 0.75
