@@ -293,21 +293,22 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
     return _start(stream, run, checkpoint, trigger)
 
 
-def _snapshot_base(meta, b_min: int) -> tuple[int, int]:
+def _snapshot_base(meta, b_min: int) -> tuple[int, int | None]:
     """The newest snapshot no later batch invalidated and that ends before ``b_min``.
 
-    A snapshot holds the state through its ``through`` batch; a batch that
-    later brought records at or before that point makes it stale.
+    A snapshot holds the state through its ``through`` batch; a micro-batch
+    that later brought records at or before that point makes it stale. One
+    pass from the newest snapshot back, carrying the smallest batch brought
+    by the micro-batches after it.
     """
-    rows = sorted(meta, key=lambda r: r["version"])
-    best = (0, None)
-    for r in rows:
+    later_min = b_min
+    for r in sorted(meta, key=lambda r: r["version"], reverse=True):
         through = r["through"]
-        later = [x["b_min"] for x in rows if x["version"] > r["version"] and x["b_min"] is not None]
-        stale = any(m <= through for m in later) or (through is not None and b_min <= through)
-        if not stale:
-            best = (r["version"], through)
-    return best
+        if through is None or through < later_min:
+            return r["version"], through
+        if r["b_min"] is not None:
+            later_min = min(later_min, r["b_min"])
+    return 0, None
 
 
 def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,

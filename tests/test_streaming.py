@@ -169,3 +169,15 @@ def test_event_time_counts_close_windows(spark):
     assert not out.duplicated(["window_start", "responseCode"]).any()
     total = valid_rows(spark, folder).count()
     assert 0 < out["requests"].sum() <= total
+
+
+def test_snapshot_choice_skips_stale_snapshots():
+    from logrules.streaming.jobs import _snapshot_base
+    meta = [{"version": 0, "through": -10, "b_min": None},
+            {"version": 1, "through": 100, "b_min": 0},
+            {"version": 2, "through": 200, "b_min": 120},
+            {"version": 3, "through": 300, "b_min": 150}]
+    assert _snapshot_base(meta, 400) == (3, 300)
+    assert _snapshot_base(meta, 250) == (1, 100)
+    assert _snapshot_base(meta, 90) == (0, -10)
+    assert _snapshot_base(meta[:3], 250) == (2, 200)
