@@ -8,6 +8,8 @@ can always read the last complete version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +93,40 @@ def expired_keys(store: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Stored keys whose expiry is not later than ``as_of``, readable or not."""
     return (store.where(F.col("expires_at").isNotNull() & (F.col("expires_at") <= F.lit(as_of)))
             .select("key", "expires_at"))
+
+
+class KeyValueClient(Protocol):
+    """What a key-value store client must offer: set pairs, each with an optional lifetime."""
+
+    def set_many(self, pairs: list[tuple[str, str, int | None]]) -> None: ...
+
+
+def pairs_from_state(state: DataFrame, payload_fields: list[str] | None = None) -> DataFrame:
+    """State rows as (key, value) pairs, the value a lossless JSON payload of the record."""
+    fields = payload_fields or PAYLOAD_FIELDS
+    return state.select(F.col("id").alias("key"), F.to_json(F.struct(*[F.col(c) for c in fields])).alias("value"))
+
+
+def write_pairs(pairs: DataFrame, client_factory: Callable[[], KeyValueClient], chunk_size: int = 500,
+                ttl_seconds: int | None = None) -> None:
+    """Set every (key, value) pair in an external store, one client per partition, in bounded chunks.
+
+    ``ttl_seconds`` applies one lifetime to all pairs; a ``ttl_seconds``
+    column, when present, sets it per pair. Writes are idempotent, so a
+    retried task only sets the same pairs again.
+    """
+    has_ttl = "ttl_seconds" in pairs.columns
+    cols = ["key", "value"] + (["ttl_seconds"] if has_ttl else [])
+
+    def send(rows):
+        client = client_factory()
+        chunk: list[tuple[str, str, int | None]] = []
+        for row in rows:
+            chunk.append((row["key"], row["value"], row["ttl_seconds"] if has_ttl else ttl_seconds))
+            if len(chunk) >= chunk_size:
+                client.set_many(chunk)
+                chunk = []
+        if chunk:
+            client.set_many(chunk)
+
+    pairs.select(*cols).foreachPartition(send)

@@ -20,6 +20,7 @@ from logrules.functions import floor_time, micros, parse_log_date
 from logrules.operators import reconcile, reports
 from logrules.operators.documents import IndexClient, log_documents, publish
 from logrules.operators.parse import parse_stream_lines
+from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
 from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, PAYLOAD_FIELDS, SITE_PAGES_TOPIC
 from logrules.sources.versions import VersionedTable
 from logrules.streaming.ledger import MessageLedger
@@ -248,7 +249,8 @@ def merge_state_by_key(state: DataFrame, records: DataFrame) -> DataFrame:
 
 def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,
                             client_factory: Callable[[], IndexClient] | None = None,
-                            trigger: dict | None = None, archive: bool = True) -> StreamingQuery:
+                            trigger: dict | None = None, archive: bool = True,
+                            store_factory: Callable[[], KeyValueClient] | None = None) -> StreamingQuery:
     """The main job, judging each record against its client's running record.
 
     Per micro-batch: admit messages once, archive raw lines, quarantine
@@ -280,6 +282,9 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
               for c in PAYLOAD_FIELDS])
         emitted = emitted.persist()
         versions.write(merge_state_by_key(prev, valid), batch_id + 1)
+        if store_factory is not None:
+            touched = versions.read(batch_id + 1).join(valid.select("id").distinct(), "id", "left_semi")
+            write_pairs(pairs_from_state(touched), store_factory)
         write_batch(reports.rule_report(emitted), f"{root}/reports", batch_id)
         if not emitted.isEmpty():
             docs = log_documents(emitted)
@@ -313,7 +318,8 @@ def _snapshot_base(meta, b_min: int) -> tuple[int, int | None]:
 
 def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,
                               client_factory: Callable[[], IndexClient] | None = None,
-                              trigger: dict | None = None, archive: bool = True) -> StreamingQuery:
+                              trigger: dict | None = None, archive: bool = True,
+                              store_factory: Callable[[], KeyValueClient] | None = None) -> StreamingQuery:
     """The main job with one verdict per 20-second batch, as the original job behaves.
 
     Per micro-batch: admit messages once, archive raw lines, quarantine
@@ -357,6 +363,9 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
                 .drop("batch_id", "bucket"))
         state, batches, emitted = batch_scope_state(todo, versions.read(base_version))
         versions.write(state, batch_id + 1)
+        if store_factory is not None:
+            touched = versions.read(batch_id + 1).join(todo.select("id").distinct(), "id", "left_semi")
+            write_pairs(pairs_from_state(touched), store_factory)
         new_through = s.read.parquet(f"{root}/records").where(F.col("batch_id") <= batch_id) \
             .agg(F.max("bucket")).first()[0]
         s.createDataFrame([(batch_id + 1, new_through, b_min)], "version long, through long, b_min long") \

@@ -31,3 +31,25 @@ class RecordingIndex:
 
     def commits(self):
         return sum(1 for n in os.listdir(self.folder) if n.startswith("commit-"))
+
+
+class RecordingStore:
+    """A key-value client that records each request to a file, standing in for a store server."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self):
+        return self
+
+    def set_many(self, pairs):
+        with open(os.path.join(self.folder, f"set-{uuid.uuid4().hex}.json"), "w") as f:
+            json.dump(pairs, f)
+
+    def requests(self):
+        out = []
+        for name in os.listdir(self.folder):
+            if name.startswith("set-"):
+                with open(os.path.join(self.folder, name)) as f:
+                    out.append(json.load(f))
+        return out

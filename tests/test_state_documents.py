@@ -130,3 +130,20 @@ def test_publish_sends_bounded_chunks_then_commits_once(spark, tmp_path):
     assert factory.commits() == 1
     assert not publish(df.where("false"), factory, chunk_size=2)
     assert factory.commits() == 1
+
+
+def test_write_pairs_sends_each_pair_once_in_chunks(spark, tmp_path):
+    from logrules.operators.state import pairs_from_state, write_pairs
+    from tests.recording_index import RecordingStore
+    folder = tables_dir("odd")
+    state_rows = store_src.stored_records(spark, folder).repartition(3)
+    store = RecordingStore(str(tmp_path))
+    write_pairs(pairs_from_state(state_rows), store, chunk_size=7, ttl_seconds=60)
+    requests = store.requests()
+    assert all(len(r) <= 7 for r in requests)
+    sent = [p for r in requests for p in r]
+    assert sorted(p[0] for p in sent) == sorted(r.id for r in state_rows.select("id").collect())
+    assert all(p[2] == 60 for p in sent)
+    back = {p[0]: json.loads(p[1]) for p in sent}
+    one = state_rows.first()
+    assert back[one.id]["userAgent"] == one.userAgent and back[one.id]["responseSize"] == one.responseSize

@@ -181,3 +181,18 @@ def test_snapshot_choice_skips_stale_snapshots():
     assert _snapshot_base(meta, 250) == (1, 100)
     assert _snapshot_base(meta, 90) == (0, -10)
     assert _snapshot_base(meta[:3], 250) == (2, 200)
+
+
+def test_main_job_sets_changed_records_in_a_store(spark, tmp_path):
+    from tests.recording_index import RecordingStore
+    folder = tables_dir("odd")
+    store = RecordingStore(str(tmp_path / "store"))
+    os.makedirs(store.folder)
+    run = str(tmp_path / "run")
+    seed = stored_records(spark, folder)
+    q = jobs.start_access_log_by_key(streams.message_stream(spark, folder), seed, run, f"{run}/c", trigger=DRAIN,
+                                     archive=False, store_factory=store)
+    q.awaitTermination()
+    assert q.exception() is None
+    sent = {p[0] for r in store.requests() for p in r}
+    assert sent == {r.id for r in valid_rows(spark, folder).select("id").distinct().collect()}
