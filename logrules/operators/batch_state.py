@@ -1,6 +1,6 @@
 """Client state carried across 20-second batches with one verdict per batch.
 
-This is the original job's behaviour as a whole-table computation: batches
+This is the per-batch compare chain as a whole-table computation: batches
 are taken in time order; a batch whose gate is closed (an id not yet known,
 or ids not strictly ascending) passes through and every id in it takes its
 last record; a batch whose gate is open is judged by the compare chain on its

@@ -60,7 +60,7 @@ def valid_records(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC,
     """
     tagged = parsed_messages(messages, topic)
     # Filtering after the de-duplication keeps the split to one evaluation per line: a filter
-    # before it would be pushed under the projection and evaluate the split once per reference.
+    # before it would be pushed under the projection and evaluate the split once per use of the fields.
     # A boolean flag (fixed width) keeps the de-duplication a hash aggregation where the other
     # carried columns are fixed width too.
     flagged = tagged.select(*RECORD_COLUMNS, *extra, F.col(REASON).isNull().alias("_valid"))

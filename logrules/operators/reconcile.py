@@ -9,7 +9,7 @@ incoming records with the stored records, in three scopes:
 * by key (:func:`reconcile_by_key`): every record against one snapshot;
 * by batch (:func:`reconcile_by_batch`): one verdict per 20-second batch,
   gated on the batch's ids all being stored and strictly ascending, with sizes
-  taken from the batch's first row, as the original job behaves;
+  taken from the batch's first row;
 * running (:func:`running_reconcile`): every record against its client's
   record as left by the records before it.
 
@@ -117,7 +117,7 @@ def reconcile_by_key(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reconcile_by_batch(records: DataFrame, stored: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """One verdict per batch, as the original job gives it.
+    """One verdict per batch for all of its records.
 
     The gate is open when every row's id is stored and the ids strictly
     ascend in message order. Most batches fail the cheap tests (a repeated id

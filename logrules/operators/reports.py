@@ -1,6 +1,6 @@
 """Report rules over parsed records.
 
-The six rules of the original job, in their fixed order: count of 404s, count
+The six report rules, in their fixed order: count of 404s, count
 of 503s, 503 alerts, 404 alerts, the largest 200 response, and requests per
 client. Each is a function from a records DataFrame to a result DataFrame, so
 it serves a whole table, one micro-batch, or the emitted records of a
@@ -71,7 +71,7 @@ def max_size(records: DataFrame, code: int = 200, name: str = "max_size_200") ->
                        .alias(name))
 
 
-# The six report rules of the original job, in the order it runs them.
+# The six report rules, in the order a report runs them.
 RULE_ORDER = ["count_404", "count_503", "alerts_503", "alerts_404", "largest_200", "id_repetitions"]
 
 

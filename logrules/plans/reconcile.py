@@ -42,7 +42,7 @@ def reconcile_by_key(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def reconcile_by_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One verdict per 20-second batch, as the original job gives it."""
+    """One verdict per 20-second batch for the whole batch, gated on its ids."""
     return reconcile.reconcile_by_batch(*_inputs(spark, tables_dir, as_of))
 
 

@@ -1,4 +1,4 @@
-"""The report rules of the original job, each over the whole parsed log."""
+"""The six report rules, each over the whole parsed log."""
 
 from __future__ import annotations
 

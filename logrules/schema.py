@@ -52,5 +52,5 @@ RECORD = T.StructType([
 VERDICTS = ["inserted", "identical", "same_response", "kept_old", "replaced"]
 BATCH_VERDICTS = ["passthrough", "identical", "same_response", "kept_old", "replaced"]
 
-# The reference interval of the stream: one batch per 20 seconds.
+# The stream's batch interval: one batch per 20 seconds.
 BATCH_SECONDS = 20

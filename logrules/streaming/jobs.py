@@ -320,7 +320,7 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
                               client_factory: Callable[[], IndexClient] | None = None,
                               trigger: dict | None = None, archive: bool = True,
                               store_factory: Callable[[], KeyValueClient] | None = None) -> StreamingQuery:
-    """The main job with one verdict per 20-second batch, as the original job behaves.
+    """The main job with one verdict per 20-second batch for all of its records.
 
     Per micro-batch: admit messages once, archive raw lines, quarantine
     unparsable lines and keep valid records. Then the state is brought up to

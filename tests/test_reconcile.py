@@ -31,7 +31,7 @@ def test_matches_sql(spark, tables, job, sql):
 
 
 def fold(records: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-    """Row-by-row reference: judge each record against the record its client holds now."""
+    """Row-by-row brute force: judge each record against the record its client holds now."""
     current = {r.id: r for r in stored.itertuples(index=False)}
     out = []
     recs = records.sort_values(["timestamp", "partition", "offset"])

@@ -1,5 +1,6 @@
 """Streams equal the same job on the whole table, across micro-batches, restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -196,3 +197,18 @@ def test_main_job_sets_changed_records_in_a_store(spark, tmp_path):
     assert q.exception() is None
     sent = {p[0] for r in store.requests() for p in r}
     assert sent == {r.id for r in valid_rows(spark, folder).select("id").distinct().collect()}
+
+
+def test_event_time_windows_equal_exact_counts(spark):
+    """One micro-batch has no late lines: closed windows hold exact counts by log time."""
+    from logrules.functions import parse_log_date
+    folder = tables_dir("odd")
+    got = streams.status_counts_event_time(spark, folder).toPandas()
+    timed = valid_rows(spark, folder).withColumn("event_time", parse_log_date("date")).where("event_time IS NOT NULL")
+    watermark = timed.agg(F.max("event_time")).first()[0] - dt.timedelta(minutes=10)
+    exact = (timed.groupBy(F.window("event_time", "1 minute").alias("w"), "responseCode")
+             .agg(F.count(F.lit(1)).alias("requests"))
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "responseCode", "requests")
+             .where(F.col("window_end") <= F.lit(watermark))).toPandas()
+    assert_same_rows(got, exact)
