@@ -74,9 +74,11 @@ def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05, max_ite
     # Only reviewed clients train, so the cached training set is small; without it every
     # solver iteration would recompute the feature aggregation over the whole log.
     train = feats.join(lab, "id").persist()
-    model = Pipeline(stages=[*_assembler(), LogisticRegression(featuresCol="features", labelCol="y",
-                                                               regParam=reg, elasticNetParam=0.0,
-                                                               maxIter=max_iter)]).fit(train)
+    # Logistic regression standardizes features itself, so it takes the assembled vector directly.
+    model = Pipeline(stages=[_assembler()[0], LogisticRegression(featuresCol="raw", labelCol="y",
+                                                                 regParam=reg, elasticNetParam=0.0,
+                                                                 standardization=True,
+                                                                 maxIter=max_iter)]).fit(train)
     train.unpersist()
     scored = model.transform(feats.join(lab, "id", "left"))
     p_bot = vector_to_array("probability")[1]
