@@ -23,6 +23,7 @@ from logrules.llm.words import settled, word_count
 #: Documents settled together in one task, and open documents combined per step above that.
 BUCKET_ROWS = 4096
 TRIES = 16
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -107,10 +108,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
     totals = settled(sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("buckets")))
-    buckets = totals.agg(F.max("buckets")).first()[0] or 0
+    sources, buckets = totals.agg(F.count(F.lit(1)), F.coalesce(F.max("buckets"), F.lit(0))).first()
     targets = source_targets(totals, weights, share, ceiling).join(
         totals.select(F.col("source").alias("name"), "buckets"), F.col("source").eqNullSafe(F.col("name"))) \
         .drop("source")
+    if sources <= BROADCAST_SOURCES:  # then a source with many documents needn't meet in one task
+        targets = F.broadcast(targets)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         *sized.columns, "source_size", "target", F.floor(ratio).cast("int").alias("whole"),
