@@ -56,8 +56,8 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.parts = WordMemo(self._encode, 200_000)
-        self.words = WordMemo(self._split, 200_000)
+        self.parts = WordMemo(self._encode, 500_000)
+        self.words = WordMemo(self._split, 1_000_000)
 
     def _encode(self, parts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
