@@ -56,8 +56,8 @@ class PieceModel:
         self.pairs = {p[k:k + 2] for p in self.scores for k in range(len(p) - 1)}
         self.table = Substrings(list(self.scores))
         self.score_of, self.id_of = (np.array(x) for x in zip(*self.scores.values()))
-        self.parts = WordMemo(self._parts, 200_000)
-        self.memo = WordMemo(self._units, 200_000)
+        self.parts = WordMemo(self._parts, 500_000)
+        self.memo = WordMemo(self._units, 1_000_000)
 
     def segments(self, chars: str) -> Iterator[int]:
         """Ids of the likeliest cut of ``chars``, given out as soon as they are final.
@@ -163,12 +163,6 @@ class PieceModel:
         return [np.frombuffer(b, "<i4") for b in self.memo.joined(
             [_UNITS.findall(" " + t) if t else [] for t in texts])]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text that was encoded."""
-        out = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.pieces[i].replace(SPACE, " ").encode()
-                       for i in ids)
-        return out.decode()[1:]
-
 
 @lru_cache(maxsize=2)
 def model_of(path: str) -> PieceModel:
@@ -176,6 +170,19 @@ def model_of(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """What each id of a model stands for, in UTF-8."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = ((model.is_byte(i), model.id_to_piece(i)) for i in range(model.get_piece_size()))
+    return [bytes([int(p[1:-1], 16)]) if byte else p.replace(SPACE, " ").encode() for byte, p in pieces]
+
+
+def decode(ids: Iterable[int], path: str) -> str:
+    """The text that was encoded."""
+    return b"".join(map(piece_bytes(path).__getitem__, ids)).decode()[1:]
+
+
 def encode_pieces(text: Column, model_path: str) -> Column:
     """The ids of the whole text as an array; empty for null and empty texts, equal for equal ones."""
     @F.arrow_udf("array<int>")
@@ -192,7 +199,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of an array of ids; null ids give null."""
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = model_of(model_path)
         for lists in batches:
-            yield pa.array([None if x is None else model.decode(x) for x in lists.to_pylist()], pa.string())
+            yield pa.array([decode(x.values.to_pylist(), model_path) if x.is_valid else None for x in lists],
+                           pa.string())
     return run(ids)

@@ -31,7 +31,7 @@ class WordMemo(dict):
     frequent words are back after one more computation.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 300_000):
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int):
         super().__init__()
         self.make, self.limit = make, limit
 
