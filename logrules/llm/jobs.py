@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logrules.llm.language import fit_languages, predict_language
 from logrules.llm.mixing import mix
 from logrules.llm.neighbours import top_neighbours
-from logrules.llm.pieces import decode_pieces, encode_pieces
+from logrules.llm.pieces import encode_pieces
 from logrules.llm.quality import judge
 from logrules.llm.sharding import shuffle_into_shards
 from logrules.llm.simhash import near_duplicates
@@ -89,7 +89,6 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to the same text."""
-    path = tokenizer_file("piece_bpe_32k.model")
-    docs = _documents(spark, tables_dir).withColumn("ids", encode_pieces(F.col("text"), path))
-    return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                       (decode_pieces(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("restored"))
+    ids = encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    return _documents(spark, tables_dir).select("doc_id", ids.alias("found")) \
+        .select("doc_id", F.size("found.ids").alias("n_ids"), "found.*")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -56,8 +56,8 @@ class PieceModel:
         self.pairs = {p[k:k + 2] for p in self.scores for k in range(len(p) - 1)}
         self.table = Substrings(list(self.scores))
         self.score_of, self.id_of = (np.array(x) for x in zip(*self.scores.values()))
-        self.parts = WordMemo(self._parts, 500_000)
-        self.memo = WordMemo(self._units, 1_000_000)
+        self.parts = WordMemo(self._parts, 350_000)
+        self.memo = WordMemo(self._units, 700_000)
 
     def segments(self, chars: str) -> Iterator[int]:
         """Ids of the likeliest cut of ``chars``, given out as soon as they are final.
@@ -171,27 +171,44 @@ def model_of(path: str) -> PieceModel:
 
 
 @lru_cache(maxsize=2)
-def piece_bytes(path: str) -> list[bytes]:
-    """What each id of a model stands for, in UTF-8."""
+def _piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a model's ids stand for in UTF-8: all bytes in a row, and each id's start and length."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = ((model.is_byte(i), model.id_to_piece(i)) for i in range(model.get_piece_size()))
-    return [bytes([int(p[1:-1], 16)]) if byte else p.replace(SPACE, " ").encode() for byte, p in pieces]
+    found = [bytes([int(p[1:-1], 16)]) if byte else p.replace(SPACE, " ").encode() for byte, p in pieces]
+    lengths = np.array([len(f) for f in found])
+    return np.frombuffer(b"".join(found), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def decode(ids: Iterable[int], path: str) -> str:
+def decode(ids: np.ndarray, path: str) -> str:
     """The text that was encoded."""
-    return b"".join(map(piece_bytes(path).__getitem__, ids)).decode()[1:]
+    data, starts, lengths = _piece_bytes(path)
+    size = lengths[ids]
+    ends = np.cumsum(size)
+    places = np.repeat(starts[ids] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+    return data[places].tobytes()[1:].decode()
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<i4")])))
 
 
 def encode_pieces(text: Column, model_path: str) -> Column:
-    """The ids of the whole text as an array; empty for null and empty texts, equal for equal ones."""
-    @F.arrow_udf("array<int>")
+    """The struct ``ids`` (of the whole text) and ``restored`` (whether they decode to the same text).
+
+    Null and empty texts have no ids, equal texts equal ones.
+    """
+    @F.arrow_udf("ids array<int>, restored boolean")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = model_of(model_path)
         for texts in batches:
-            ids = [i for part in portions(texts) for i in model.encode(part)]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<i4")])))
+            ids, restored = [_lists([])], []
+            for part in portions(texts):
+                ids.append(_lists(found := model.encode(part)))
+                restored += [decode(i, model_path) == t for i, t in zip(found, part)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(restored, pa.bool_())],
+                                             ["ids", "restored"])
     return run(text)
 
 
@@ -200,6 +217,6 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([decode(x.values.to_pylist(), model_path) if x.is_valid else None for x in lists],
+            yield pa.array([decode(x.values.to_numpy(), model_path) if x.is_valid else None for x in lists],
                            pa.string())
     return run(ids)
