@@ -47,7 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids."""
-    return docs.select("doc_id", "lang", "source", encode_pieces(F.col("text"), tokenizer_file(PIECES)).alias("ids"))
+    return docs.select("doc_id", "lang", "source",
+                       encode_pieces(F.col("text"), tokenizer_file(PIECES)).getField("ids").alias("ids"))
 
 
 STAGES = [
