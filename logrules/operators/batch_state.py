@@ -37,7 +37,6 @@ from logrules.schema import BATCH_SECONDS, PAYLOAD_FIELDS
 from logrules.session import scratch_root
 
 SEED_BUCKET = -(2 ** 62)
-MAX_ROUNDS = 1000
 
 
 def _rank(size, seed_flag, bucket, fields):
@@ -139,7 +138,7 @@ def batch_scope_state(records: DataFrame, seed: DataFrame, seconds: int = BATCH_
     chunk_us = int(chunk_seconds) * 1_000_000
     opened = buckets.where(F.col("open")).select("bucket", F.col("first"))
     replaced = opened.select("bucket", F.lit(False).alias("replaced"))
-    for _ in range(MAX_ROUNDS):
+    while True:  # verdicts settle after as many rounds as the longest chain of dependent batches
         cur = _current(events, replaced, chunk_us)
         decided = (cur.where(F.col("kind") == "F")
                    .select("bucket", (F.col("rank.size") > F.col("cur.size")).alias("replaced")))
@@ -149,8 +148,6 @@ def batch_scope_state(records: DataFrame, seed: DataFrame, seconds: int = BATCH_
         replaced = decided
         if changed == 0:
             break
-    else:
-        raise RuntimeError("batch verdicts did not settle; raise MAX_ROUNDS")
     cur = _current(events, replaced, chunk_us)
     if checkpoint:
         cur = cur.checkpoint()

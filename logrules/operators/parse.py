@@ -70,9 +70,9 @@ def valid_records(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC,
 def rejected_lines(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC) -> DataFrame:
     """One row per distinct message whose line does not parse: position, raw line, reason."""
     tagged = parsed_messages(messages, topic)
-    return (once(tagged.select("partition", "offset", "timestamp", F.col("line").alias("raw"),
-                               F.col(REASON).alias("reason")))
-            .where(F.col("reason").isNotNull()))
+    # Copies are exact, so only the few rejects need the de-duplication's shuffle.
+    return once(tagged.where(F.col(REASON).isNotNull()).select(
+        "partition", "offset", "timestamp", F.col("line").alias("raw"), F.col(REASON).alias("reason")))
 
 
 def parse_stream_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -135,10 +135,12 @@ def report_lines(records: DataFrame) -> DataFrame:
     render = {
         "count_404": lambda df: F.format_string("Number of 404 responses: %d", F.col("count_404")),
         "count_503": lambda df: F.format_string("Number of 503 responses: %d", F.col("count_503")),
-        "alerts_503": lambda df: F.format_string("ALERT 503 from client %s with user agent [%s]",
-                                                 F.col("id"), F.col("userAgent")),
-        "alerts_404": lambda df: F.format_string("ALERT 404 from client %s with user agent [%s]",
-                                                 F.col("id"), F.col("userAgent")),
+        "alerts_503": lambda df: F.format_string(
+            "ALERT 503 from client %s with user agent [%s] (partition %d, offset %d)",
+            F.col("id"), F.col("userAgent"), F.col("partition"), F.col("offset")),
+        "alerts_404": lambda df: F.format_string(
+            "ALERT 404 from client %s with user agent [%s] (partition %d, offset %d)",
+            F.col("id"), F.col("userAgent"), F.col("partition"), F.col("offset")),
         "largest_200": lambda df: F.format_string(
             "Largest 200 response: client %s, %d bytes (partition %d, offset %d)",
             F.col("id"), F.col("responseSize"), F.col("partition"), F.col("offset")),

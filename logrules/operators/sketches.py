@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ def approx_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFra
                       F.col("q")[1].cast("int").alias("p95"), F.col("q")[2].cast("int").alias("p99"))
 
 
-def approx_top_pages(records: DataFrame, share: float = 0.01, candidates: int = 400,
-                     tracked: int = 65_536) -> DataFrame:
+def approx_top_pages(records: DataFrame, share: float = 0.01, tracked: int = 65_536) -> DataFrame:
     """Paths with at least ``share`` of all requests, with approximate counts.
 
     A frequent-items sketch per task is merged into one; with ``tracked``
@@ -32,6 +33,8 @@ def approx_top_pages(records: DataFrame, share: float = 0.01, candidates: int =
     the 0.1 % of rows allowed, so the cut at 95 % of the share keeps every
     page at the share and drops every page below 90 % of it.
     """
+    candidates = math.ceil(2 / share)  # at most 1 / share pages can have it
+    tracked = max(tracked, 100 * candidates)
     total = records.select(F.count(F.lit(1))).scalar()
     top = records.agg(F.expr(f"approx_top_k(requestPage, {int(candidates)}, {int(tracked)})").alias("top"))
     pages = top.select(F.explode("top").alias("t")).select(

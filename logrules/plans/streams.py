@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logrules.schema import PAYLOAD_FIELDS
 from logrules.session import new_run_dir
 from logrules.sources.state_store import DEFAULT_AS_OF, stored_records
-from logrules.sources.versions import VersionedTable
+from logrules.sources.versions import VersionedTable, _fs
 from logrules.streaming import jobs
 from logrules.streaming.source import file_message_stream
 
@@ -25,7 +25,11 @@ MESSAGE_FILE = "log_messages.parquet"
 
 
 def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message-log table read as a stream of envelopes."""
+    """The message-log table, one file or a folder of files, read as a stream of envelopes."""
+    path = f"{tables_dir.rstrip('/')}/{MESSAGE_FILE}"
+    fs, location = _fs(spark, path)
+    if fs.getFileStatus(location).isDirectory():
+        return file_message_stream(spark, path, "*.parquet", max_files_per_trigger)
     return file_message_stream(spark, tables_dir, MESSAGE_FILE, max_files_per_trigger)
 
 

@@ -66,7 +66,8 @@ def start_topic_ingest(stream: DataFrame, out: str, ledger_root: str, checkpoint
 def archive_lines(lines: DataFrame, root: str, batch_id: int, seconds: int = BATCH_SECONDS) -> None:
     """Append raw lines as text, one folder per time batch and one sub-folder per micro-batch.
 
-    Each text line is ``partition<TAB>offset<TAB>raw line``. Dynamic partition
+    Each text line is ``partition<TAB>offset<TAB>raw line``, with a line feed in the raw line
+    written as ``\\n`` and a backslash as ``\\s``. Dynamic partition
     overwrite replaces only the folders this micro-batch writes, so earlier
     micro-batches' files stay and a replay does not duplicate lines.
     """
@@ -75,7 +76,8 @@ def archive_lines(lines: DataFrame, root: str, batch_id: int, seconds: int = BAT
         F.unix_seconds(floor_time("timestamp", seconds)).alias("batch"),
         F.lit(int(batch_id)).alias("mb"),
         F.concat_ws("\t", F.col("partition").cast("string"), F.col("offset").cast("string"),
-                    F.col("line")).alias("value"))
+                    F.replace(F.replace(F.col("line"), F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")))
+        .alias("value"))
     # Range-partition along (batch, position): small batches share a task, so a folder gets
     # about one file, while a large batch is split over several tasks instead of one writer.
     n = lines.sparkSession.sparkContext.defaultParallelism
@@ -106,7 +108,8 @@ def read_archive(spark, root: str) -> DataFrame:
     return raw.select(F.timestamp_seconds(F.col("batch")).alias("batch_start"),
                       F.get(parts, 0).cast("int").alias("partition"),
                       F.get(parts, 1).cast("long").alias("offset"),
-                      F.get(parts, 2).alias("line"))
+                      F.replace(F.replace(F.get(parts, 2), F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
+                      .alias("line"))
 
 
 def start_raw_archive(stream: DataFrame, archive_root: str, ledger_root: str, checkpoint: str,

@@ -52,8 +52,9 @@ class MessageLedger:
                                & (F.col("batch_id") < F.lit(int(batch_id))))
                         .select(*KEY))
                 fresh = keyed.join(seen, KEY, "left_anti")
-        fresh = fresh.persist()
-        (fresh.select(*KEY, "bucket", F.lit(int(batch_id)).cast("long").alias("batch_id"))
+        bucket = F.floor(F.col("offset") / F.lit(self.bucket_size)).cast("long")
+        fresh = fresh.drop("bucket").persist()
+        (fresh.select(*KEY, bucket.alias("bucket"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
          .write.mode("append").partitionBy("topic", "partition", "bucket").parquet(self.root))
         keyed.unpersist()
-        return fresh.drop("bucket")
+        return fresh

@@ -17,10 +17,14 @@ def file_message_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                         starting_offsets: str = "earliest") -> DataFrame:
-    """Envelopes from Kafka topics; needs Spark's Kafka connector on the classpath."""
+                         starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+    """Envelopes from Kafka topics; needs Spark's Kafka connector on the classpath.
+
+    ``options`` are passed to the reader as they are, for example security settings or ``maxOffsetsPerTrigger``.
+    """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", starting_offsets)
+            .options(**(options or {}))
             .load())

@@ -212,3 +212,21 @@ def test_event_time_windows_equal_exact_counts(spark):
                      "responseCode", "requests")
              .where(F.col("window_end") <= F.lit(watermark))).toPandas()
     assert_same_rows(got, exact)
+
+
+def test_message_log_may_be_a_folder_of_files(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    spark.read.parquet(f"{source}/log_messages.parquet").repartition(3).write.parquet(
+        str(tmp_path / "log_messages.parquet"))
+    assert_same_rows(streams.topic_ingest(spark, str(tmp_path)).toPandas(),
+                     streams.topic_ingest(spark, source).toPandas())
+
+
+def test_archive_keeps_line_feeds_tabs_and_backslashes(spark, tmp_path):
+    # Made-up lines with the characters the archive's own format uses.
+    lines = ["a\nb", "a\\nb", "tab\there", "back\\slash\\", "\\s\\\n", ""]
+    rows = [(0, i, dt.datetime(2026, 3, 1), line) for i, line in enumerate(lines)]
+    jobs.archive_lines(spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, line string"),
+                       str(tmp_path / "archive"), 0)
+    found = jobs.read_archive(spark, str(tmp_path / "archive")).orderBy("offset").collect()
+    assert [r.line for r in found] == lines
