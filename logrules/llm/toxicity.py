@@ -87,7 +87,8 @@ class ToxicityLexicon:
 def _one_per_passage(sample: DataFrame) -> DataFrame:
     """Leaves out copies and near copies: texts of one label whose smallest hash of a word pair is the same."""
     words = F.split(F.lower("text"), r"\s+")
-    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    # Zipped, since a lambda that reads the word list would split the text anew for every word.
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda w, after: F.xxhash64(w, after))
     return sample.withColumn("passage", F.array_min(pairs)).dropDuplicates(["toxic", "passage"]).drop("passage")
 
 
