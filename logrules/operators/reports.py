@@ -157,29 +157,32 @@ def report_lines(records: DataFrame) -> DataFrame:
     return out
 
 
-def rule_report_by_batch(records: DataFrame, batch: str = "batch_start") -> DataFrame:
-    """The six rules run on every batch of ``records`` at once: (batch, rule, id, userAgent, value).
+def rule_report_by_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """The six rules run on every batch of ``records`` at once, with the position of single records.
 
-    Each batch present gets both counts (0 when none), its alerts, at most one
+    Each ``batch_start`` of ``batches`` gets both counts (0 when none), its alerts, at most one
     largest 200 row, and one repetition row per client; all in a few grouped
     aggregations instead of one job per batch.
     """
-    code = F.col("responseCode")
-    counts = records.groupBy(batch).agg(F.count_if(code == 404).alias("c404"), F.count_if(code == 503).alias("c503"))
-    null_s = F.lit(None).cast("string")
+    code, null_s, null_l = F.col("responseCode"), F.lit(None).cast("string"), F.lit(None).cast("long")
+    nowhere = [F.lit(None).cast("int").alias("partition"), null_l.alias("offset")]
+    found = records.groupBy("batch_start").agg(
+        F.count_if(code == 404).alias("count_404"), F.count_if(code == 503).alias("count_503"),
+        F.max(F.when(code == 200, earliest_largest(F.col("responseSize"), F.col("id"), F.col("partition"),
+                                                   F.col("offset")))).alias("best"))
+    counts = batches.join(found, "batch_start", "left").select("batch_start", F.explode(F.create_map(
+        F.lit("count_404"), F.coalesce("count_404", F.lit(0)), F.lit("count_503"), F.coalesce("count_503", F.lit(0))))
+        .alias("rule", "value"))
     parts = [
-        counts.select(batch, F.lit("count_404").alias("rule"), null_s.alias("id"), null_s.alias("userAgent"),
-                      F.col("c404").cast("long").alias("value")),
-        counts.select(batch, F.lit("count_503"), null_s, null_s, F.col("c503").cast("long")),
-        records.where(code == 503).select(batch, F.lit("alerts_503"), "id", "userAgent", F.lit(None).cast("long")),
-        records.where(code == 404).select(batch, F.lit("alerts_404"), "id", "userAgent", F.lit(None).cast("long")),
+        counts.select("batch_start", "rule", *nowhere, null_s.alias("id"), null_s.alias("userAgent"),
+                      F.col("value").cast("long")),
+        records.where(code.isin(404, 503)).select(
+            "batch_start", F.concat(F.lit("alerts_"), code.cast("string")).alias("rule"), "partition", "offset", "id",
+            "userAgent", null_l.alias("value")),
+        found.where("best is not null").select(
+            "batch_start", F.lit("largest_200").alias("rule"), "best.partition", "best.offset", "best.id",
+            null_s.alias("userAgent"), F.col("best._size").cast("long").alias("value")),
+        records.groupBy("batch_start", "id").agg(F.count(F.lit(1)).alias("value")).select(
+            "batch_start", F.lit("id_repetitions").alias("rule"), *nowhere, "id", null_s.alias("userAgent"), "value"),
     ]
-    best = (records.where(code == 200).groupBy(batch)
-            .agg(F.max(earliest_largest(F.col("responseSize"), F.col("id"))).alias("b")))
-    parts.append(best.select(batch, F.lit("largest_200"), F.col("b.id"), null_s, F.col("b._size").cast("long")))
-    reps = records.groupBy(batch, "id").agg(F.count(F.lit(1)).alias("n"))
-    parts.append(reps.select(batch, F.lit("id_repetitions"), "id", null_s, F.col("n").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

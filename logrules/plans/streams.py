@@ -106,21 +106,40 @@ def access_log_stream_by_key(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return versions.read(versions.latest()).select("id", *PAYLOAD_FIELDS, "partition", "offset")
 
 
+def _run_by_batch(spark: SparkSession, tables_dir: str, name: str, as_of: dt.datetime,
+                  max_files_per_trigger: int | None, archive: bool = True) -> str:
+    """Drain the per-batch main job; returns the folder that holds its outputs."""
+    run = new_run_dir(spark, name)
+    seed = stored_records(spark, tables_dir, as_of).select("id", *PAYLOAD_FIELDS)
+    _drain(jobs.start_access_log_by_batch(message_stream(spark, tables_dir, max_files_per_trigger), seed, run,
+                                          f"{run}/checkpoint", trigger=DRAIN, archive=archive))
+    return run
+
+
 def access_log_stream(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The main job with one verdict per 20-second batch; the final stored record per client."""
-    run = new_run_dir(spark, "access_log_stream")
-    seed = stored_records(spark, tables_dir, as_of).select("id", *PAYLOAD_FIELDS)
-    _drain(jobs.start_access_log_by_batch(message_stream(spark, tables_dir, max_files_per_trigger), seed, run,
-                                          f"{run}/checkpoint", trigger=DRAIN))
+    run = _run_by_batch(spark, tables_dir, "access_log_stream", as_of, max_files_per_trigger)
     versions = VersionedTable(spark, f"{run}/state")
     return versions.read(versions.latest()).select("id", *PAYLOAD_FIELDS, "last_batch")
 
 
+def stream_reports(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The main job's six reports for every 20-second batch, once the stream has been read."""
+    return jobs.current_reports(spark, _run_by_batch(spark, tables_dir, "stream_reports", as_of,
+                                                     max_files_per_trigger, archive=False))
+
+
+def index_contents_after_stream(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The search index as the main job leaves it: one document per client, and the batch that wrote it."""
+    return jobs.current_index(spark, _run_by_batch(spark, tables_dir, "index_contents", as_of,
+                                                   max_files_per_trigger, archive=False))
+
+
 def final_state_by_key(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The same final state computed on the whole table in one aggregation."""
     from logrules.operators.reconcile import final_state_by_key as compute
     from logrules.plans.ingest import valid_rows
     return compute(valid_rows(spark, tables_dir), stored_records(spark, tables_dir, as_of))
-
-

@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logrules.functions import floor_time, micros, parse_log_date
 from logrules.operators import reconcile, reports
-from logrules.operators.documents import IndexClient, log_documents, publish
+from logrules.operators.documents import IndexClient, publish
 from logrules.operators.parse import parse_stream_lines
 from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
-from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, PAYLOAD_FIELDS, SITE_PAGES_TOPIC
+from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, SITE_PAGES_TOPIC
 from logrules.sources.versions import VersionedTable
 from logrules.streaming.ledger import MessageLedger
 
@@ -210,7 +210,10 @@ def start_event_time_counts(stream: DataFrame, out: str, checkpoint: str, window
 def start_host_page_index(stream: DataFrame, out: str, ledger_root: str, checkpoint: str,
                           client_factory: Callable[[], IndexClient] | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Append (host, page) documents from the host-and-page topic, one commit per batch."""
+    """Append (host, page) documents from the host-and-page topic, one commit per batch.
+
+    A live document has the message's position as its ``id``, so sending it again replaces it.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
         fresh = MessageLedger(df.sparkSession, ledger_root).admit(
@@ -219,7 +222,7 @@ def start_host_page_index(stream: DataFrame, out: str, ledger_root: str, checkpo
                 .select("partition", "offset", F.col("key").alias("host"), F.col("line").alias("page")))
         write_batch(docs, out, batch_id)
         if client_factory is not None:
-            publish(docs.select("host", "page"), client_factory)
+            publish(docs.select(F.concat_ws("-", "partition", "offset").alias("id"), "host", "page"), client_factory)
         fresh.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
@@ -259,7 +262,8 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
     Per micro-batch: admit messages once, archive raw lines, quarantine
     unparsable lines, judge valid records against the state, write the new
     state version, run the six report rules on the emitted records, and index
-    the emitted records (skipped when none). Outputs live under ``root``.
+    the clients with emitted records, one document each (skipped when none).
+    Outputs live under ``root``.
     """
     spark = stream.sparkSession
     versions = VersionedTable(spark, f"{root}/state")
@@ -290,7 +294,8 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
             write_pairs(pairs_from_state(touched), store_factory)
         write_batch(reports.rule_report(emitted), f"{root}/reports", batch_id)
         if not emitted.isEmpty():
-            docs = log_documents(emitted)
+            docs = versions.read(batch_id + 1).join(emitted.select("id").distinct(), "id", "left_semi") \
+                .select(*LINE_FIELDS)
             write_batch(docs, f"{root}/index", batch_id)
             if client_factory is not None:
                 publish(docs, client_factory)
@@ -332,7 +337,11 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
     in-order traffic refolds a batch or two, a late message refolds from just
     before its batch. The six report rules run on every refolded batch's
     emitted records, and emitted records are indexed, skipping batches that
-    emit none.
+    emit none. Reports and index rows of a batch that is refolded later are
+    superseded: read them with :func:`current_reports` and :func:`current_index`.
+
+    A live index gets one document per client, equal to its state. A document
+    stays there even if a late message leaves its client without any emitted record.
     """
     from logrules.operators.batch_state import SEED_BUCKET, _full_seed, batch_scope_state
 
@@ -361,26 +370,53 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
         # Snapshot bookkeeping: one small row per micro-batch.
         meta = [r.asDict() for r in s.read.parquet(meta_root).where(F.col("version") <= batch_id).collect()]
         base_version, through = _snapshot_base(meta, b_min)
-        todo = (s.read.parquet(f"{root}/records").where(F.col("batch_id") <= batch_id)
-                .where(F.col("bucket") > F.lit(through if through is not None else SEED_BUCKET))
-                .drop("batch_id", "bucket"))
+        # Version v holds the micro-batches before v, and none of their records lies after its last batch.
+        later = s.read.parquet(*[batch_folder(f"{root}/records", n) for n in range(base_version, batch_id + 1)]) \
+            .where(F.col("bucket") > F.lit(through if through is not None else SEED_BUCKET))
+        todo = later.drop("bucket")
         state, batches, emitted = batch_scope_state(todo, versions.read(base_version))
         versions.write(state, batch_id + 1)
         if store_factory is not None:
             touched = versions.read(batch_id + 1).join(todo.select("id").distinct(), "id", "left_semi")
             write_pairs(pairs_from_state(touched), store_factory)
-        new_through = s.read.parquet(f"{root}/records").where(F.col("batch_id") <= batch_id) \
-            .agg(F.max("bucket")).first()[0]
+        new_through = later.agg(F.max("bucket")).first()[0]
         s.createDataFrame([(batch_id + 1, new_through, b_min)], "version long, through long, b_min long") \
             .write.mode("overwrite").parquet(f"{meta_root}/v={batch_id + 1}")
         emitted = emitted.persist()
-        write_batch(reports.rule_report_by_batch(emitted), f"{root}/reports", batch_id)
         write_batch(batches, f"{root}/batches", batch_id)
-        if not emitted.isEmpty():
-            docs = log_documents(emitted)
-            write_batch(docs, f"{root}/index", batch_id)
-            if client_factory is not None:
-                publish(docs, client_factory)
+        judged = s.read.parquet(batch_folder(f"{root}/batches", batch_id)).select("batch_start")
+        write_batch(reports.rule_report_by_batch(emitted, judged), f"{root}/reports", batch_id)
+        write_batch(last_per_batch(emitted), f"{root}/index", batch_id)
+        if client_factory is not None:
+            # Clients that the refolded batches emit now, or did before they were refolded.
+            sent = s.read.parquet(f"{root}/index").where(F.col("batch_id").between(base_version, batch_id))
+            publish(versions.read(batch_id + 1).join(sent.select("id").distinct(), "id", "left_semi")
+                    .select(*LINE_FIELDS), client_factory)
         emitted.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
+
+
+def last_per_batch(emitted: DataFrame) -> DataFrame:
+    """Each batch's last emitted record of every client, in message order."""
+    last = F.max(F.struct("timestamp", "partition", "offset", *PAYLOAD_FIELDS)).alias("last")
+    return emitted.groupBy("batch_start", "id").agg(last).select("batch_start", "id", "last.*")
+
+
+def _current(spark, root: str, output: str) -> DataFrame:
+    """An output of the per-batch main job without the rows of batches that were folded again later."""
+    newest = spark.read.parquet(f"{root}/batches").groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{root}/{output}").join(newest, ["batch_start", "batch_id"], "left_semi")
+
+
+def current_reports(spark, root: str) -> DataFrame:
+    """The one valid set of reports for every 20-second batch."""
+    return _current(spark, root, "reports").select(
+        "batch_start", "rule", "partition", "offset", "id", "userAgent", "value")
+
+
+def current_index(spark, root: str) -> DataFrame:
+    """One document per client with ``indexed_batch``, the batch that wrote it last."""
+    last = F.max(F.struct("batch_start", "timestamp", "partition", "offset", *PAYLOAD_FIELDS)).alias("last")
+    return _current(spark, root, "index").groupBy("id").agg(last).select(
+        "id", *[f"last.{c}" for c in PAYLOAD_FIELDS], F.col("last.batch_start").alias("indexed_batch"))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 import uuid
 
 
@@ -16,7 +17,7 @@ class RecordingIndex:
 
     def add(self, documents):
         with open(os.path.join(self.folder, f"add-{uuid.uuid4().hex}.json"), "w") as f:
-            json.dump(documents, f)
+            json.dump([time.time_ns(), documents], f)
 
     def commit(self):
         open(os.path.join(self.folder, f"commit-{uuid.uuid4().hex}"), "w").close()
@@ -26,9 +27,18 @@ class RecordingIndex:
         for name in os.listdir(self.folder):
             if name.startswith("add-"):
                 with open(os.path.join(self.folder, name)) as f:
-                    sizes.append(len(json.load(f)))
+                    sizes.append(len(json.load(f)[1]))
         return sorted(sizes, reverse=True)
 
+    def contents(self):
+        """Documents by id after all requests, a later one replacing an earlier one."""
+        found = []
+        for name in os.listdir(self.folder):
+            if name.startswith("add-"):
+                with open(os.path.join(self.folder, name)) as f:
+                    found.append(json.load(f))
+        return {doc["id"]: doc for _, documents in sorted(found, key=lambda r: r[0]) for doc in documents}
+
     def commits(self):
         return sum(1 for n in os.listdir(self.folder) if n.startswith("commit-"))
 

@@ -17,6 +17,7 @@ from logrules.streaming import jobs
 from logrules.streaming.ledger import MessageLedger
 from logrules.streaming.source import file_message_stream
 from tests.helpers import assert_same_rows, tables_dir
+from tests.recording_index import RecordingIndex
 
 DRAIN = {"availableNow": True}
 PAYLOAD_ID = ["id", "date", "requestType", "requestPage", "httpProtocolVersion", "responseCode", "responseSize",
@@ -137,6 +138,85 @@ def test_batch_scope_stream_in_time_order(spark, tmp_path):
     assert set(r.rule for r in reports.select("rule").distinct().collect()) >= {"count_404", "id_repetitions"}
 
 
+def fold_row_by_row(records, seed):
+    """The per-batch main job in plain Python: state, and each batch's verdict and emitted (position, record)."""
+    fields = PAYLOAD_ID[1:]
+    state = {r.id: tuple(r[c] for c in fields) for r in seed.collect()}
+    code, size = fields.index("responseCode"), fields.index("responseSize")
+    batches = {}
+    for r in sorted(records.collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        start = r.timestamp.replace(second=r.timestamp.second // 20 * 20, microsecond=0)
+        batches.setdefault(start, []).append((r.id, tuple(r[c] for c in fields), (r.partition, r.offset)))
+    out = {}
+    for start, rows in sorted(batches.items()):
+        ids = [r[0] for r in rows]
+        if not all(i in state for i in ids) or any(a >= b for a, b in zip(ids, ids[1:])):
+            verdict = "passthrough"
+        elif all(state[i] == new for i, new, _ in rows):
+            verdict = "identical"
+        elif all(state[i][code] == new[code] for i, new, _ in rows) and state[ids[0]][size] == rows[0][1][size]:
+            verdict = "same_response"
+        else:
+            verdict = "kept_old" if state[ids[0]][size] >= rows[0][1][size] else "replaced"
+        emitted = []
+        if verdict == "kept_old":
+            emitted = [(i, state[i], at) for i, _, at in rows]
+        elif verdict in ("passthrough", "replaced"):
+            emitted = rows
+            state.update((i, new) for i, new, _ in rows)
+        out[start] = verdict, emitted
+    return state, out
+
+
+def reports_of(emitted):
+    """The six rules on one batch's emitted records, in message order: rule, partition, offset, id, agent, value."""
+    found = [(f"count_{c}", None, None, None, None, sum(new[4] == c for _, new, _ in emitted)) for c in (404, 503)]
+    found += [(f"alerts_{new[4]}", *at, i, new[6], None) for i, new, at in emitted if new[4] in (404, 503)]
+    if good := [(i, new, at) for i, new, at in emitted if new[4] == 200]:
+        i, new, at = max(good, key=lambda e: e[1][5])
+        found.append(("largest_200", *at, i, None, new[5]))
+    ids = [i for i, _, _ in emitted]
+    return found + [("id_repetitions", None, None, i, None, ids.count(i)) for i in set(ids)]
+
+
+def test_reports_and_index_stay_exact_when_batches_are_folded_again(spark, tmp_path):
+    """Every file holds messages of every hour, so each micro-batch changes batches already reported."""
+    folder = tables_dir("sf0.001")
+    inbox, run = str(tmp_path / "inbox"), str(tmp_path / "run")
+    stage_files(split_log(spark, folder, str(tmp_path / "pieces"), pieces=2), inbox, 2)
+    seed = stored_records(spark, folder).select(*PAYLOAD_ID)
+    index = RecordingIndex(str(tmp_path / "live"))
+    os.makedirs(index.folder)
+    q = jobs.start_access_log_by_batch(file_message_stream(spark, inbox, "*.parquet", max_files_per_trigger=1), seed,
+                                       run, f"{run}/c", client_factory=index, trigger=DRAIN, archive=False)
+    q.awaitTermination()
+    assert q.exception() is None
+
+    state, batches = fold_row_by_row(valid_rows(spark, folder), seed)
+    key = lambda row: tuple(map(str, row))
+    got = [tuple(r) for r in jobs.current_reports(spark, run).collect()]
+    assert sorted(got, key=key) == sorted(((b, *r) for b, (_, e) in batches.items() for r in reports_of(e)), key=key)
+
+    written = {i: b for b, (_, emitted) in sorted(batches.items()) for i, _, _ in emitted}
+    found = jobs.current_index(spark, run).collect()
+    assert {tuple(r) for r in found} == {(i, *state[i], b) for i, b in written.items()} and len(found) == len(written)
+    live = index.contents()
+    assert {i: live[i] for i in written} == {i: dict(zip(PAYLOAD_ID, (i, *state[i]))) for i in written}
+    assert index.commits() == 2
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_batch_scope_fold_equals_a_row_by_row_fold(spark, tables):
+    records = valid_rows(spark, tables_dir(tables))
+    seed = stored_records(spark, tables_dir(tables)).select(*PAYLOAD_ID)
+    state, batches, emitted = batch_scope_state(records, seed)
+    expected, judged = fold_row_by_row(records, seed)
+    assert {r.id: tuple(r)[1:] for r in state.select(*PAYLOAD_ID).collect()} == expected
+    assert {r.batch_start: r.verdict for r in batches.collect()} == {b: v for b, (v, _) in judged.items()}
+    got = [tuple(r) for r in emitted.select("batch_start", "partition", "offset", *PAYLOAD_ID).collect()]
+    assert sorted(got) == sorted((b, *at, i, *new) for b, (_, rows) in judged.items() for i, new, at in rows)
+
+
 def test_batch_scope_stream_equals_fold(spark):
     folder = tables_dir("odd")
     got = streams.access_log_stream(spark, folder).toPandas()
