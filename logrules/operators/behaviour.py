@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from logrules.functions import micros
 
-# A browser's user agent names its rendering engine; crawlers, probes and scripts do not.
-BROWSER_MARK = "Render/"
-
 FEATURES = ["log_requests", "error_share", "share_404", "share_503", "non_browser_share", "non_get_share",
             "page_ratio", "agent_ratio", "log_mean_size", "log_rate"]
 
 
-def client_features(records: DataFrame) -> DataFrame:
+def client_features(records: DataFrame, browser_mark: str) -> DataFrame:
     """One row per client: rate, error shares, page and agent variety, agent kind, sizes.
 
+    A user agent that holds ``browser_mark`` counts as a browser's.
     One aggregation with partial aggregation before the shuffle; the distinct
     counts run as their own partial aggregation on (client, value).
     """
@@ -32,7 +30,7 @@ def client_features(records: DataFrame) -> DataFrame:
         F.avg((code >= 400).cast("double")).alias("error_share"),
         F.avg((code == 404).cast("double")).alias("share_404"),
         F.avg((code == 503).cast("double")).alias("share_503"),
-        F.avg((~F.col("userAgent").contains(BROWSER_MARK)).cast("double")).alias("non_browser_share"),
+        F.avg((~F.col("userAgent").contains(browser_mark)).cast("double")).alias("non_browser_share"),
         F.avg((F.col("requestType") != "GET").cast("double")).alias("non_get_share"),
         F.count_distinct("requestPage").alias("pages"),
         F.count_distinct("userAgent").alias("agents"),
@@ -62,14 +60,14 @@ def _assembler():
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)]
 
 
-def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05, max_iter: int = 30) -> DataFrame:
+def bot_scores(records: DataFrame, labels: DataFrame, browser_mark: str, reg: float = 0.05, max_iter: int = 30) -> DataFrame:
     """A bot score in [0, 1] for every client of the log, learned from reviewed clients.
 
     Logistic regression on standardized behaviour features; training rows
     are the reviewed clients present in the log, so the model is small and
     scoring is a distributed projection over all clients.
     """
-    feats = client_features(records).na.fill(0.0, FEATURES)
+    feats = client_features(records, browser_mark).na.fill(0.0, FEATURES)
     lab = labels.select(F.col("ip").alias("id"), (F.col("label") == "bot").cast("double").alias("y"))
     # Only reviewed clients train, so the cached training set is small; without it every
     # solver iteration would recompute the feature aggregation over the whole log.
@@ -87,9 +85,9 @@ def bot_scores(records: DataFrame, labels: DataFrame, reg: float = 0.05, max_ite
                          F.col("y").isNotNull().alias("reviewed"))
 
 
-def client_clusters(records: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+def client_clusters(records: DataFrame, browser_mark: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Clients grouped by behaviour with k-means on standardized features."""
-    feats = client_features(records).na.fill(0.0, FEATURES)
+    feats = client_features(records, browser_mark).na.fill(0.0, FEATURES)
     # One row per client, spilled to disk if needed, so k-means iterations do not rescan the log.
     train = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[*_assembler(), KMeans(k=k, seed=seed, featuresCol="features",

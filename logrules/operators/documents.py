@@ -50,11 +50,6 @@ def index_upsert(records: DataFrame) -> DataFrame:
     return newest_per_key(records, "id", order, fields).select("id", *fields)
 
 
-def map_fields(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select ``column -> field`` pairs with every value as text; nulls stay null."""
-    return df.select(*[F.col(col).cast("string").alias(field) for field, col in mapping.items()])
-
-
 def index_any_table(df: DataFrame, mapping: dict[str, str], key_field: str, version_col: str) -> DataFrame:
     """Documents of any table through a field-to-column mapping, newest version per key."""
     docs = df.select(*[F.col(col).cast("string").alias(field) for field, col in mapping.items()],

@@ -51,14 +51,17 @@ def parsed_messages(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC) -> DataF
 
 
 def valid_records(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC,
-                  extra: tuple[str, ...] = ()) -> DataFrame:
+                  extra: tuple[str, ...] = (), keep: Column | None = None) -> DataFrame:
     """One typed record per distinct message whose line parses.
 
     Columns: partition, offset, timestamp, the eight fields, then ``extra``
     columns of the envelope (such as ``key``). The same line at two offsets
-    gives two records.
+    gives two records. ``keep``, a condition that few records meet, is applied
+    before copies are dropped, so that only those records are shuffled.
     """
     tagged = parsed_messages(messages, topic)
+    if keep is not None:
+        return once(tagged.where(F.col(REASON).isNull() & keep).select(*RECORD_COLUMNS, *extra))
     # Filtering after the de-duplication keeps the split to one evaluation per line: a filter
     # before it would be pushed under the projection and evaluate the split once per use of the fields.
     # A boolean flag (fixed width) keeps the de-duplication a hash aggregation where the other

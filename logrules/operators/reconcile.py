@@ -30,8 +30,8 @@ from logrules.operators.scan import running
 from logrules.operators.traffic import with_batch
 from logrules.schema import BATCH_SECONDS, PAYLOAD_FIELDS, VERDICTS
 
-# Rows of one client per chunk of the running scan: one hour of its traffic.
-CHUNK_SECONDS = 3600
+# Rows of one client per chunk of the running scan: one minute of its traffic.
+CHUNK_SECONDS = 60
 
 
 def _stored_side(stored: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logrules.functions import floor_time, micros
 from logrules.operators.scan import running
 
-# Rows of one client per chunk of the ordered scans: one hour of its traffic.
-CHUNK_SECONDS = 3600
+# Rows of one client per chunk of the ordered scans: one minute of its traffic.
+CHUNK_SECONDS = 60
 
 
 def client_sessions(records: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

@@ -9,6 +9,10 @@ from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
 from logrules.session import table_path
 
 
+# Browsers name their rendering engine in the user agent; crawlers, probes and scripts do not.
+BROWSER_MARK = "Render/"
+
+
 def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each client's requests grouped into sessions separated by 30 idle minutes."""
     return sessions.client_sessions(valid_rows(spark, tables_dir), gap_seconds)
@@ -34,15 +38,15 @@ def review_labels_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.latest_labels(spark.read.parquet(table_path(tables_dir, "client_reviews")))
 
 
-def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bot_classifier(spark: SparkSession, tables_dir: str, browser_mark: str = BROWSER_MARK) -> DataFrame:
     """A learned bot score and label for every client of the log."""
     labels = review_labels_latest(spark, tables_dir)
-    return behaviour.bot_scores(valid_rows(spark, tables_dir), labels)
+    return behaviour.bot_scores(valid_rows(spark, tables_dir), labels, browser_mark)
 
 
-def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6, browser_mark: str = BROWSER_MARK) -> DataFrame:
     """Clients grouped by request behaviour."""
-    return behaviour.client_clusters(valid_rows(spark, tables_dir), k)
+    return behaviour.client_clusters(valid_rows(spark, tables_dir), browser_mark, k)
 
 
 CLIENT_SESSIONS_SQL = ACCESS_LOG_VALID_ROWS_SQL + """

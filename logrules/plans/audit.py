@@ -31,7 +31,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def id_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed messages whose key disagrees with the client address in the line."""
-    return audit.id_key_mismatch(valid_rows(spark, tables_dir, extra=("key",)))
+    return audit.id_key_mismatch(valid_rows(spark, tables_dir, extra=("key",), keep=F.col("key") != F.col("id")))
 
 
 def parse_log_time(spark: SparkSession, tables_dir: str) -> DataFrame:

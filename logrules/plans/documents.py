@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logrules.operators import documents
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
-from logrules.schema import RECORD
+from logrules.schema import LINE_FIELDS, RECORD
 from logrules.session import new_run_dir, table_path
 from logrules.sources import csv_io
+from logrules.sources.versions import written
 
 # Person documents: search field -> column of the contacts table.
 CONTACT_FIELDS = {"id": "id", "name": "name", "age": "age", "addr": "addr"}
@@ -19,15 +22,32 @@ def log_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.log_documents(valid_rows(spark, tables_dir))
 
 
-def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index contents keyed by client id after applying all records in message order."""
+def _indexed(docs: DataFrame, name: str, fields: list[str],
+             client_factory: Callable[[], documents.IndexClient] | None) -> DataFrame:
+    """Write documents as a table and, given a client, send each one's ``fields`` once and commit."""
+    stored = written(docs, new_run_dir(docs.sparkSession, name))
+    if client_factory is not None:
+        documents.publish(stored.select(*fields), client_factory)
+    return stored
+
+
+def newest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's document after applying all records in message order."""
     return documents.index_upsert(valid_rows(spark, tables_dir))
 
 
-def index_any_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def index_upsert(spark: SparkSession, tables_dir: str,
+                 client_factory: Callable[[], documents.IndexClient] | None = None) -> DataFrame:
+    """Index contents keyed by client id after applying all records in message order."""
+    return _indexed(newest_documents(spark, tables_dir), "index_upsert", LINE_FIELDS, client_factory)
+
+
+def index_any_table(spark: SparkSession, tables_dir: str,
+                    client_factory: Callable[[], documents.IndexClient] | None = None) -> DataFrame:
     """Person documents as text, newest version per id."""
     contacts = spark.read.parquet(table_path(tables_dir, "contacts"))
-    return documents.index_any_table(contacts, CONTACT_FIELDS, "id", "updated_at")
+    docs = documents.index_any_table(contacts, CONTACT_FIELDS, "id", "updated_at")
+    return _indexed(docs, "index_any_table", list(CONTACT_FIELDS), client_factory)
 
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from logrules.operators import parse
 from logrules.schema import ACCESS_LOG_TOPIC
+from logrules.session import new_run_dir
 from logrules.sources import messages as msg
+from logrules.sources.versions import written
 
 
-def valid_rows(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The valid access-log records of the message log, one per distinct message."""
-    return parse.valid_records(msg.read_messages(spark, tables_dir), ACCESS_LOG_TOPIC, extra)
+def valid_rows(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+               keep: Column | None = None) -> DataFrame:
+    """The valid access-log records of the message log (those that ``keep`` accepts), one per distinct message."""
+    return parse.valid_records(msg.read_messages(spark, tables_dir), ACCESS_LOG_TOPIC, extra, keep)
 
 
 def decode_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,9 +22,14 @@ def decode_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.decode_key_value(msg.read_messages(spark, tables_dir))
 
 
-def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed eight-field records of the access-log topic; bad lines are left out."""
-    return valid_rows(spark, tables_dir)
+def parse_access_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Typed eight-field records of the access-log topic.
+
+    They are written to ``<target>/records`` and bad lines, each with its reason, to ``<target>/rejects``.
+    """
+    target = target or new_run_dir(spark, "parse_access_log")
+    parse_rejects(spark, tables_dir).write.parquet(f"{target}/rejects")
+    return written(valid_rows(spark, tables_dir), f"{target}/records")
 
 
 def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

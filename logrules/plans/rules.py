@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logrules.operators import reports
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
@@ -15,12 +16,12 @@ def filter_status(spark: SparkSession, tables_dir: str, code: int = 200) -> Data
 
 def alerts_404(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per 404 response: position, client address, user agent."""
-    return reports.alerts(valid_rows(spark, tables_dir), 404)
+    return reports.alerts(valid_rows(spark, tables_dir, keep=F.col("responseCode") == 404), 404)
 
 
 def alerts_503(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per 503 response: position, client address, user agent."""
-    return reports.alerts(valid_rows(spark, tables_dir), 503)
+    return reports.alerts(valid_rows(spark, tables_dir, keep=F.col("responseCode") == 503), 503)
 
 
 def count_404(spark: SparkSession, tables_dir: str) -> DataFrame:

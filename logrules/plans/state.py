@@ -13,14 +13,21 @@ from logrules.schema import PAYLOAD_FIELDS
 from logrules.session import new_run_dir, table_path
 from logrules.sources import state_store as store_src
 from logrules.sources.state_store import DEFAULT_AS_OF
-from logrules.sources.versions import VersionedTable
+from logrules.sources.versions import VersionedTable, written
 
 
-def unpack_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readable_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed stored records from both layouts; unreadable values are left out."""
     return store_src.unpack_state(store_src.read_state_store(spark, tables_dir))
 
 
+def unpack_state(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the stored-record dump: typed records go to ``<target>/records``, unreadable values to ``<target>/rejects``."""
+    target = target or new_run_dir(spark, "unpack_state")
+    state_rejects(spark, tables_dir).write.parquet(f"{target}/rejects")
+    return written(readable_state(spark, tables_dir), f"{target}/records")
+
+
 def state_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored values that cannot be read, with the reason."""
     return store_src.state_rejects(store_src.read_state_store(spark, tables_dir))

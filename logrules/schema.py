@@ -50,7 +50,6 @@ RECORD = T.StructType([
 
 # Verdicts of the compare chain, in rule order.
 VERDICTS = ["inserted", "identical", "same_response", "kept_old", "replaced"]
-BATCH_VERDICTS = ["passthrough", "identical", "same_response", "kept_old", "replaced"]
 
 # The stream's batch interval: one batch per 20 seconds.
 BATCH_SECONDS = 20

@@ -17,6 +17,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a new table at ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class VersionedTable:
     """A Parquet table kept as numbered, immutable versions under one root folder."""
 

@@ -100,7 +100,7 @@ def test_bot_classifier_held_out(spark, tables):
     labels = analytics.review_labels_latest(spark, folder)
     half = F.pmod(F.xxhash64("ip"), F.lit(2))
     train, held = labels.where(half == 0), labels.where(half == 1)
-    scored = bot_scores(valid_rows(spark, folder), train)
+    scored = bot_scores(valid_rows(spark, folder), train, analytics.BROWSER_MARK)
     joined = scored.join(held.withColumnRenamed("ip", "id"), "id").toPandas()
     assert len(joined) >= 20
     assert not joined["reviewed"].any()

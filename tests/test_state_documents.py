@@ -147,3 +147,24 @@ def test_write_pairs_sends_each_pair_once_in_chunks(spark, tmp_path):
     back = {p[0]: json.loads(p[1]) for p in sent}
     one = state_rows.first()
     assert back[one.id]["userAgent"] == one.userAgent and back[one.id]["responseSize"] == one.responseSize
+
+
+def test_index_jobs_send_every_document_once_and_commit_once(spark, tmp_path):
+    from tests.recording_index import RecordingIndex
+    for job, fields in [(documents.index_upsert, 8), (documents.index_any_table, 4)]:
+        index = RecordingIndex(str(tmp_path / job.__name__))
+        (tmp_path / job.__name__).mkdir()
+        rows = job(spark, tables_dir("odd"), index).collect()
+        assert index.contents() == {r.id: dict(list(r.asDict().items())[:fields]) for r in rows}
+        assert sum(index.requests()) == len(rows) and index.commits() == 1
+
+
+def test_loaded_tables_are_written_with_their_rejects(spark, tmp_path):
+    from logrules.plans import ingest
+    folder = tables_dir("odd")
+    for load, good, bad in [(ingest.parse_access_log, ingest.valid_rows, ingest.parse_rejects),
+                            (state.unpack_state, state.readable_state, state.state_rejects)]:
+        target = str(tmp_path / load.__name__)
+        load(spark, folder, target)
+        assert_same_rows(spark.read.parquet(f"{target}/records").toPandas(), good(spark, folder).toPandas())
+        assert_same_rows(spark.read.parquet(f"{target}/rejects").toPandas(), bad(spark, folder).toPandas())
