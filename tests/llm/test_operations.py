@@ -188,3 +188,9 @@ def test_archives_are_normalised_and_read_by_offset(spark, tmp_path):
     assert [found[i].record_type for i in (1, 2, 3, 4)] == ["response", "revisit", "response", "response"]
     assert found[2].refers_to == 1 and found[2].payload_digest == found[1].payload_digest
     assert found[2].payload_bytes == 203 and found[4].payload.decode() == "é" and found[3].payload_bytes == 0
+
+
+def test_lexicon_learns_from_very_long_texts(spark):
+    # Made-up labels on texts of 200,000 words; time must grow with their length, not its square.
+    rows = [(i, f"start {i} " + "word " * 200_000, i % 2) for i in range(2)]
+    assert toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).weights == {}
