@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from logrules.llm.language import fit_languages, predict_language
 from logrules.llm.mixing import mix
-from logrules.llm.neighbours import top_neighbours
+from logrules.llm.neighbours import in_steps, top_neighbours
 from logrules.llm.pieces import encode_pieces
 from logrules.llm.quality import judge
 from logrules.llm.sharding import shuffle_into_shards
 from logrules.llm.simhash import near_duplicates
 from logrules.llm.token_files import read_token_files, write_token_files
+from logrules.llm.suffixes import drop_repeats
 from logrules.llm.toxicity import fit_lexicon, toxicity
 from logrules.llm.words import tokenizer_file
 from logrules.session import new_run_dir, table_path
@@ -83,7 +84,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector, in steps of 1/64."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
+        "vec_id", in_steps(F.col("embedding"), 64).alias("vector"))
     return top_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -92,3 +93,11 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return _documents(spark, tables_dir).select("doc_id", ids.alias("found")) \
         .select("doc_id", F.size("found.ids").alias("n_ids"), "found.*")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that also stand elsewhere."""
+    return drop_repeats(_documents(spark, tables_dir), length=200).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

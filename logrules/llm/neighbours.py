@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrules.llm.words import bounded_sample, settled
@@ -23,6 +23,12 @@ PIVOTS, RINGS, BLOCK_ROWS = 32, 4, 2048
 _FLOAT_EXACT = 2.0 ** 53
 
 
+def in_steps(vector: Column, steps: int) -> Column:
+    """Each component in whole ``steps``, rounded down; null for a vector with a null or non-finite component."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("double")))
+
+
 def _lifted(vectors: np.ndarray, bound: float) -> np.ndarray:
     rest = np.sqrt(np.maximum(bound - (vectors * vectors).sum(axis=1), 0.0))
     return np.column_stack([vectors, rest])
