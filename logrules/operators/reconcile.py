@@ -188,6 +188,42 @@ def running_reconcile(records: DataFrame, stored: DataFrame, chunk_seconds: int
     return flat.select("partition", "offset", "id", "verdict", size.cast("int").alias("emitted_size"))
 
 
+# Records that a client's running record went through: each larger than all before it.
+VERSION_COLUMNS = ["id", *PAYLOAD_FIELDS, "timestamp", "partition", "offset"]
+_ORDER = ["timestamp", "partition", "offset"]
+
+
+def _chunk(chunk_seconds: int) -> Column:
+    """Time chunk of a row; stored records have no time and come first."""
+    return F.coalesce(floor_time("timestamp", chunk_seconds), F.timestamp_seconds(F.lit(0)))
+
+
+def record_versions(rows: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """The rows that were their client's running record at some time, in message order.
+
+    A row counts if its response is larger than those of all earlier rows of its client; a stored
+    record (null position) is the earliest. Rows left out can never count again, whatever arrives
+    late, so versions of parts of the log can be merged by calling this on their union.
+    """
+    scanned = running(rows, ["id"], _ORDER, F.col("responseSize"), _chunk(chunk_seconds), "_largest")
+    return scanned.where(F.col("_largest").isNull() | (F.col("responseSize") > F.col("_largest"))).drop("_largest")
+
+
+def judge_against_versions(records: DataFrame, versions: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Each record with its ``verdict`` against the version current just before it, and what it ``emitted`` (null for nothing)."""
+    payload = F.struct(*PAYLOAD_FIELDS)
+    # A version has the position of the record it came from, which must not meet itself.
+    both = records.select("id", *_ORDER, F.lit(0).alias("_late"), payload.alias("_new")).unionByName(
+        versions.select("id", *_ORDER, F.lit(1).alias("_late"), F.struct("responseSize", payload.alias("record")).alias("_version")),
+        allowMissingColumns=True)
+    found = running(both, ["id"], [*_ORDER, "_late"], F.col("_version"), _chunk(chunk_seconds), "_current")
+    flat = found.where("_late = 0").select("id", *_ORDER, "_new.*", *[F.col(f"_current.record.{c}").alias(f"c_{c}") for c in PAYLOAD_FIELDS],
+                                           F.col("_current").isNotNull().alias("_known"), "_current")
+    judged = flat.withColumn("verdict", verdict(F.col("_known"), "c_"))
+    emitted = F.when(F.col("verdict").isin("inserted", "replaced"), payload).when(F.col("verdict") == "kept_old", F.col("_current.record"))
+    return judged.select(*VERSION_COLUMNS, "verdict", emitted.alias("emitted"))
+
+
 def verdict_counts(judged: DataFrame) -> DataFrame:
     """Rows and distinct ids per verdict, with a row for every verdict even when unused."""
     counts = judged.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows"),

@@ -102,8 +102,7 @@ def access_log_stream_by_key(spark: SparkSession, tables_dir: str, as_of: dt.dat
     seed = stored_records(spark, tables_dir, as_of)
     _drain(jobs.start_access_log_by_key(message_stream(spark, tables_dir, max_files_per_trigger), seed, run,
                                         f"{run}/checkpoint", trigger=DRAIN))
-    versions = VersionedTable(spark, f"{run}/state")
-    return versions.read(versions.latest()).select("id", *PAYLOAD_FIELDS, "partition", "offset")
+    return jobs.current_state(spark, run)
 
 
 def _run_by_batch(spark: SparkSession, tables_dir: str, name: str, as_of: dt.datetime,

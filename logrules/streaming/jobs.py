@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,8 @@ from logrules.operators import reconcile, reports
 from logrules.operators.documents import IndexClient, publish
 from logrules.operators.parse import parse_stream_lines
 from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
-from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, SITE_PAGES_TOPIC
-from logrules.sources.versions import VersionedTable
+from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, RECORD_COLUMNS, SITE_PAGES_TOPIC
+from logrules.sources.versions import BucketedTable, VersionedTable, _fs
 from logrules.streaming.ledger import MessageLedger
 
 
@@ -54,8 +54,9 @@ def start_topic_ingest(stream: DataFrame, out: str, ledger_root: str, checkpoint
                        topic: str = ACCESS_LOG_TOPIC, trigger: dict | None = None) -> StreamingQuery:
     """Keep each message of ``topic`` as a text line with its position and time."""
 
+    ledger = MessageLedger(stream.sparkSession, ledger_root)
+
     def run(df: DataFrame, batch_id: int) -> None:
-        ledger = MessageLedger(df.sparkSession, ledger_root)
         fresh = ledger.admit(df.where(F.col("topic") == topic), batch_id)
         write_batch(_lines(fresh, topic).drop("key"), out, batch_id)
         fresh.unpersist()
@@ -116,8 +117,10 @@ def start_raw_archive(stream: DataFrame, archive_root: str, ledger_root: str, ch
                       topic: str = ACCESS_LOG_TOPIC, trigger: dict | None = None) -> StreamingQuery:
     """Save every raw line of ``topic`` as text before any parsing."""
 
+    ledger = MessageLedger(stream.sparkSession, ledger_root)
+
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = MessageLedger(df.sparkSession, ledger_root).admit(df.where(F.col("topic") == topic), batch_id)
+        fresh = ledger.admit(df.where(F.col("topic") == topic), batch_id)
         archive_lines(_lines(fresh, topic), archive_root, batch_id)
         fresh.unpersist()
 
@@ -128,8 +131,10 @@ def start_alerts(stream: DataFrame, out: str, ledger_root: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append one alert per valid record with status ``code`` as each batch completes."""
 
+    ledger = MessageLedger(stream.sparkSession, ledger_root)
+
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = MessageLedger(df.sparkSession, ledger_root).admit(
+        fresh = ledger.admit(
             df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         valid, _ = parse_stream_lines(_lines(fresh, ACCESS_LOG_TOPIC))
         alerts = reports.with_status(valid, code).select("partition", "offset", "timestamp", "id", "userAgent")
@@ -148,9 +153,11 @@ def start_running_client_counts(stream: DataFrame, state_root: str, updates: str
     are also written per micro-batch.
     """
 
+    ledger = MessageLedger(stream.sparkSession, ledger_root)
+
     def run(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        fresh = MessageLedger(spark, ledger_root).admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
+        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         valid, _ = parse_stream_lines(_lines(fresh, ACCESS_LOG_TOPIC))
         partial = valid.groupBy("id").agg(
             F.count(F.lit(1)).alias("requests"),
@@ -215,8 +222,10 @@ def start_host_page_index(stream: DataFrame, out: str, ledger_root: str, checkpo
     A live document has the message's position as its ``id``, so sending it again replaces it.
     """
 
+    ledger = MessageLedger(stream.sparkSession, ledger_root)
+
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = MessageLedger(df.sparkSession, ledger_root).admit(
+        fresh = ledger.admit(
             df.where(F.col("topic") == SITE_PAGES_TOPIC), batch_id)
         docs = (_lines(fresh, SITE_PAGES_TOPIC).where(F.col("line").isNotNull())
                 .select("partition", "offset", F.col("key").alias("host"), F.col("line").alias("page")))
@@ -228,29 +237,39 @@ def start_host_page_index(stream: DataFrame, out: str, ledger_root: str, checkpo
     return _start(stream, run, checkpoint, trigger)
 
 
-# Rank of a state record: larger size first, then the stored record, then earliest message.
-STATE_COLUMNS = ["id", *PAYLOAD_FIELDS, "partition", "offset", "rank_stored", "rank_t"]
+# Versions of every client's record, with the micro-batch that added each.
+VERSIONS = ("id string, date string, requestType string, requestPage string, httpProtocolVersion string, responseCode int, "
+            "responseSize int, userAgent string, timestamp timestamp, partition int, offset long, added long")
 
 
-def seed_state(stored: DataFrame) -> DataFrame:
-    """State rows from stored records; they rank before any record of equal size."""
-    return stored.select("id", *PAYLOAD_FIELDS, F.lit(None).cast("int").alias("partition"),
-                         F.lit(None).cast("long").alias("offset"), F.lit(1).alias("rank_stored"),
-                         F.lit(None).cast("long").alias("rank_t"))
+def _versions_table(spark, root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{root}/state", VERSIONS)
 
 
-def merge_state_by_key(state: DataFrame, records: DataFrame) -> DataFrame:
-    """Per id, the earliest record of largest size among the state row and the records."""
-    from_records = records.select("id", *PAYLOAD_FIELDS, "partition", "offset",
-                                  F.lit(0).alias("rank_stored"), micros("timestamp").alias("rank_t"))
-    both = state.select(*STATE_COLUMNS).unionByName(from_records)
-    rank = F.struct(F.col("responseSize").cast("long").alias("s"), F.col("rank_stored").alias("st"),
-                    (-F.coalesce("rank_t", F.lit(0))).alias("t"),
-                    (-F.coalesce(F.col("partition").cast("long"), F.lit(0))).alias("p"),
-                    (-F.coalesce("offset", F.lit(0))).alias("o"),
-                    *[F.col(c) for c in STATE_COLUMNS if c != "id"])
-    best = both.groupBy("id").agg(F.max(rank).alias("r"))
-    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+def _judged_before(spark, root: str, batch_id: int, versions: DataFrame) -> DataFrame | None:
+    """Records of earlier micro-batches that a version added by this one comes before; null if there can be none.
+
+    A new version is current until the next larger one, which is judged against it too. Only the
+    hours between them are read.
+    """
+    fs, folder = _fs(spark, f"{root}/judged")
+    if not fs.exists(folder):
+        return None
+    place = lambda t: F.struct(F.col(t), F.col("partition"), F.col("offset"))
+    following = Window.partitionBy("id").orderBy("timestamp", "partition", "offset")
+    spans = versions.select("id", "added", place("timestamp").alias("since"), F.lead(place("timestamp")).over(following).alias("until")) \
+        .where(F.col("added") == batch_id)
+    hour = lambda t: F.unix_seconds(floor_time(t, 3600))
+    first, last = spans.agg(F.min(hour("since.timestamp")), F.max(F.coalesce(hour("until.timestamp"), F.lit(1 << 62)))).first()
+    hours = [int(s.getPath().getName()[5:]) for s in fs.listStatus(folder) if s.getPath().getName().startswith("hour=")]
+    hours = [h for h in hours if first is not None and first <= h <= last]
+    if not hours:
+        return None
+    stored = spark.read.option("basePath", f"{root}/judged").parquet(*[f"{root}/judged/hour={h}" for h in hours])
+    at = F.struct("timestamp", "partition", "offset")
+    return stored.where(F.col("mb") < batch_id).join(spans, "id") \
+        .where((at > F.col("since")) & (F.col("until").isNull() | (at <= F.col("until")))) \
+        .select(*RECORD_COLUMNS).dropDuplicates(["partition", "offset"])
 
 
 def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, checkpoint: str,
@@ -259,53 +278,83 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
                             store_factory: Callable[[], KeyValueClient] | None = None) -> StreamingQuery:
     """The main job, judging each record against its client's running record.
 
-    Per micro-batch: admit messages once, archive raw lines, quarantine
-    unparsable lines, judge valid records against the state, write the new
-    state version, run the six report rules on the emitted records, and index
-    the clients with emitted records, one document each (skipped when none).
-    Outputs live under ``root``.
+    Per micro-batch: admit messages once, archive raw lines and quarantine
+    unparsable lines; without valid records nothing else happens. Then merge the
+    records into the versions of their clients' records, rewriting only the
+    buckets of these clients, judge them, run the six report rules on what they
+    emit, and index the clients with emitted records, one document each.
+
+    A late record is judged against what came before it in message order. If it
+    becomes a version itself, the later records it now precedes are judged again
+    in the same micro-batch: read the verdicts in force with :func:`current_verdicts`.
     """
-    spark = stream.sparkSession
-    versions = VersionedTable(spark, f"{root}/state")
+    versions = _versions_table(stream.sparkSession, root)
+    ledger = MessageLedger(stream.sparkSession, f"{root}/ledger")
     if versions.latest() is None:
-        versions.write(seed_state(seed), 0)
+        versions.write(seed.select("id", *PAYLOAD_FIELDS, *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("timestamp", "timestamp"), ("partition", "int"), ("offset", "long"), ("added", "long"))]), 0)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        fresh = MessageLedger(s, f"{root}/ledger").admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
+        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         lines = _lines(fresh, ACCESS_LOG_TOPIC)
         if archive:
             archive_lines(lines, f"{root}/archive", batch_id)
         valid, rejects = parse_stream_lines(lines)
         write_batch(rejects, f"{root}/quarantine", batch_id)
         valid = valid.persist()
-        prev = versions.read(versions.latest(before=batch_id + 1))
-        cur = reconcile.current_records(valid, prev.select("id", *PAYLOAD_FIELDS))
-        flat = cur.select("*", *[F.col(f"cur.{c}").alias(f"c_{c}") for c in PAYLOAD_FIELDS])
-        judged = flat.withColumn("verdict", reconcile.verdict(F.col("cur").isNotNull(), "c_"))
-        emitted = judged.where(F.col("verdict").isin("inserted", "replaced", "kept_old")).select(
-            "partition", "offset", "timestamp", "id",
-            *[F.when(F.col("verdict") == "kept_old", F.col(f"c_{c}")).otherwise(F.col(c)).alias(c)
-              for c in PAYLOAD_FIELDS])
-        emitted = emitted.persist()
-        versions.write(merge_state_by_key(prev, valid), batch_id + 1)
-        if store_factory is not None:
-            touched = versions.read(batch_id + 1).join(valid.select("id").distinct(), "id", "left_semi")
-            write_pairs(pairs_from_state(touched), store_factory)
+        if not valid.isEmpty():
+            judge(valid, batch_id)
+        valid.unpersist()
+        fresh.unpersist()
+
+    def judge(valid: DataFrame, batch_id: int) -> None:
+        base, touched = versions.latest(before=batch_id + 1), versions.touched(valid)
+        added = valid.select(*reconcile.VERSION_COLUMNS, F.lit(batch_id).cast("long").alias("added"))
+        versions.write(reconcile.record_versions(versions.read(base, touched).unionByName(added)), batch_id + 1, touched, base)
+        now = versions.read(batch_id + 1, touched).persist()
+        again = _judged_before(versions.spark, root, batch_id, now)
+        todo = valid if again is None else valid.select(*RECORD_COLUMNS).unionByName(again)
+        judged = reconcile.judge_against_versions(todo, now).withColumn("hour", F.unix_seconds(floor_time("timestamp", 3600))) \
+            .withColumn("mb", F.lit(int(batch_id)))
+        judged.repartitionByRange(versions.spark.sparkContext.defaultParallelism, "hour", "partition", "offset") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "mb").parquet(f"{root}/judged")
+        emitted = judged.where("emitted is not null").select("partition", "offset", "timestamp", "id", "emitted.*").persist()
         write_batch(reports.rule_report(emitted), f"{root}/reports", batch_id)
+        current = _last_versions(now)
+        if store_factory is not None:
+            write_pairs(pairs_from_state(current.join(valid.select("id").distinct(), "id", "left_semi")), store_factory)
         if not emitted.isEmpty():
-            docs = versions.read(batch_id + 1).join(emitted.select("id").distinct(), "id", "left_semi") \
-                .select(*LINE_FIELDS)
+            docs = current.join(emitted.select("id").distinct(), "id", "left_semi").select(*LINE_FIELDS)
             write_batch(docs, f"{root}/index", batch_id)
             if client_factory is not None:
                 publish(docs, client_factory)
         emitted.unpersist()
-        valid.unpersist()
-        fresh.unpersist()
+        now.unpersist()
+        versions.drop_before(batch_id)
 
     return _start(stream, run, checkpoint, trigger)
 
 
+def _last_versions(versions: DataFrame) -> DataFrame:
+    """The current record of every client: the largest version."""
+    fields = [*PAYLOAD_FIELDS, "partition", "offset"]
+    best = versions.groupBy("id").agg(F.max(F.struct(F.col("responseSize").alias("_size"), *fields)).alias("r"))
+    return best.select("id", *[f"r.{c}" for c in fields])
+
+
+def current_state(spark, root: str) -> DataFrame:
+    """Every client's record as the per-client main job left it, with the position of its message (null if it was stored before)."""
+    versions = _versions_table(spark, root)
+    return _last_versions(versions.read(versions.latest()))
+
+
+def current_verdicts(spark, root: str) -> DataFrame:
+    """The verdict in force for every record that the per-client main job has judged, and what it emits."""
+    newest = F.max(F.struct("mb", "id", "verdict", "emitted")).alias("j")
+    return spark.read.parquet(f"{root}/judged").groupBy("partition", "offset").agg(newest) \
+        .select("partition", "offset", "j.id", "j.verdict", "j.emitted")
+
+
 def _snapshot_base(meta, b_min: int) -> tuple[int, int | None]:
     """The newest snapshot no later batch invalidated and that ends before ``b_min``.
 
@@ -353,9 +402,11 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
         spark.createDataFrame([(0, SEED_BUCKET, None)], "version long, through long, b_min long") \
             .write.mode("overwrite").parquet(f"{meta_root}/v=0")
 
+    ledger = MessageLedger(spark, f"{root}/ledger")
+
     def run(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        fresh = MessageLedger(s, f"{root}/ledger").admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
+        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         lines = _lines(fresh, ACCESS_LOG_TOPIC)
         if archive:
             archive_lines(lines, f"{root}/archive", batch_id)

@@ -1,60 +1,75 @@
 """Admission of each message exactly once across micro-batches, restarts and replays.
 
 At-least-once delivery can hand the same ``(topic, partition, offset)`` to a
-job twice, possibly in different micro-batches. The ledger records the
-positions already admitted, partitioned by topic, partition and an offset
-bucket; a micro-batch is checked only against the buckets it touches, so the
-cost follows the batch, not the history. Ledger rows carry the batch id that
-wrote them and a batch ignores rows of its own id or later, so a replayed
-batch admits the same messages again.
+job twice, possibly in different micro-batches. The ledger keeps the offsets
+already admitted as ranges: traffic that arrives in order is one range per
+partition however long it runs, and every gap adds one more. Version ``n + 1``
+of the ranges is version ``n`` with micro-batch ``n``'s offsets, so a replayed
+batch reads what it read before and admits the same messages again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logrules.sources.versions import _fs
+from logrules.sources.versions import VersionedTable
 
-KEY = ["topic", "partition", "offset"]
+PARTITION = ["topic", "partition"]
+KEY = [*PARTITION, "offset"]
+
+
+def offset_ranges(messages: DataFrame, bucket_size: int) -> DataFrame:
+    """Distinct offsets as ranges (``start``, ``end``), cut at multiples of ``bucket_size``."""
+    bucket = F.floor(F.col("offset") / F.lit(bucket_size))
+    order = Window.partitionBy(*PARTITION, "bucket").orderBy("offset")
+    return messages.select(*KEY, bucket.alias("bucket")) \
+        .withColumn("run", F.col("offset") - F.row_number().over(order)) \
+        .groupBy(*PARTITION, "bucket", "run").agg(F.min("offset").alias("start"), F.max("offset").alias("end")) \
+        .select(*PARTITION, "start", "end")
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges that touch or overlap, as one."""
+    earlier = Window.partitionBy(*PARTITION).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*PARTITION).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("start") > F.max("end").over(earlier) + 1, F.lit(True))
+    return ranges.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(so_far)) \
+        .groupBy(*PARTITION, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 class MessageLedger:
-    """Positions of admitted messages under ``root``."""
+    """Offsets of admitted messages under ``root``, as ranges."""
 
     def __init__(self, spark: SparkSession, root: str, bucket_size: int = 1_000_000):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.ranges = VersionedTable(spark, root)
         self.bucket_size = int(bucket_size)
 
-    def _exists(self) -> bool:
-        fs, path = _fs(self.spark, self.root)
-        return fs.exists(path)
-
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages not admitted by an earlier batch, one row per message.
 
         Records them in the ledger. The returned DataFrame is persisted; the
         caller unpersists it at the end of the batch.
         """
-        keyed = (batch.dropDuplicates(KEY)
-                 .withColumn("bucket", F.floor(F.col("offset") / F.lit(self.bucket_size)).cast("long")))
-        keyed = keyed.persist()
-        fresh = keyed
-        if self._exists():
-            # Bounded by partitions times buckets per batch; used only to prune folders.
-            touched = keyed.select("topic", "partition", "bucket").distinct().collect()
-            if touched:
-                seen = (self.spark.read.parquet(self.root)
-                        .where(F.col("topic").isin(sorted({t.topic for t in touched}))
-                               & F.col("partition").isin(sorted({t.partition for t in touched}))
-                               & F.col("bucket").isin(sorted({t.bucket for t in touched}))
-                               & (F.col("batch_id") < F.lit(int(batch_id))))
-                        .select(*KEY))
-                fresh = keyed.join(seen, KEY, "left_anti")
-        bucket = F.floor(F.col("offset") / F.lit(self.bucket_size)).cast("long")
-        fresh = fresh.drop("bucket").persist()
-        (fresh.select(*KEY, bucket.alias("bucket"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
-         .write.mode("append").partitionBy("topic", "partition", "bucket").parquet(self.root))
-        keyed.unpersist()
-        return fresh
+        fresh = batch.dropDuplicates(KEY)
+        before = self.ranges.latest(before=batch_id + 1)
+        known = None if before is None else self.ranges.read(before)
+        if known is not None:
+            fresh = fresh.persist()
+            extent = fresh.groupBy(*PARTITION).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+            # Only ranges within the batch's extent matter, cut into the buckets that the messages meet them in.
+            bucket = lambda at: F.floor(at / F.lit(self.bucket_size)).cast("long")
+            near = known.join(extent, PARTITION).where("end >= low and start <= high").select(
+                *PARTITION, "start", "end",
+                F.explode(F.sequence(bucket(F.greatest("start", "low")), bucket(F.least("end", "high")))).alias("bucket"))
+            seen = (fresh["topic"] == near["topic"]) & (fresh["partition"] == near["partition"]) \
+                & (bucket(fresh["offset"]) == near["bucket"]) & fresh["offset"].between(near["start"], near["end"])
+            admitted = fresh.join(near, seen, "left_anti").persist()
+        else:
+            admitted = fresh.persist()
+        added = offset_ranges(admitted, self.bucket_size)
+        self.ranges.write(joined_ranges(added if known is None else known.unionByName(added)), batch_id + 1)
+        self.ranges.drop_before(batch_id)
+        if known is not None:
+            fresh.unpersist()
+        return admitted

@@ -12,7 +12,7 @@ from logrules.operators.batch_state import batch_scope_state
 from logrules.plans import audit, streams, traffic
 from logrules.plans.ingest import valid_rows
 from logrules.sources.state_store import stored_records
-from logrules.sources.versions import VersionedTable
+from logrules.sources.versions import BucketedTable, VersionedTable
 from logrules.streaming import jobs
 from logrules.streaming.ledger import MessageLedger
 from logrules.streaming.source import file_message_stream
@@ -103,14 +103,59 @@ def test_streams_survive_cuts_and_restart(spark, tmp_path):
     assert_same_rows(got, expected)
     alerts = spark.read.parquet(f"{run}/alerts").select("partition", "offset").toPandas()
     assert_same_rows(alerts, records.where("responseCode = 404").select("partition", "offset").toPandas())
-    state = VersionedTable(spark, f"{run}/main/state")
-    final = state.read(state.latest()).select(
-        "id", "date", "requestType", "requestPage", "httpProtocolVersion", "responseCode", "responseSize",
-        "userAgent", "partition", "offset").toPandas()
-    assert_same_rows(final, reconcile.final_state_by_key(records, seed).toPandas())
+    assert_same_rows(jobs.current_state(spark, f"{run}/main").toPandas(), reconcile.final_state_by_key(records, seed).toPandas())
     assert_same_rows(latest_state(spark, f"{run}/batch"), whole_table_batch_state(records, seed))
 
 
+def test_by_key_job_judges_late_messages_like_the_whole_table(spark, tmp_path):
+    """Each file holds messages of every hour, so most come after later ones of their client; one file has no valid line."""
+    folder = tables_dir("sf0.001")
+    inbox, run = str(tmp_path / "inbox"), str(tmp_path / "run")
+    pieces = split_log(spark, folder, str(tmp_path / "pieces"), pieces=3)
+    spark.read.parquet(f"{folder}/log_messages.parquet").where("topic = 'site-pages'").write.parquet(str(tmp_path / "pieces/none"))
+    stage_files([*pieces[:2], str(tmp_path / "pieces/none"), pieces[2]], inbox, 4)
+    seed = stored_records(spark, folder)
+    index = RecordingIndex(str(tmp_path / "live"))
+    os.makedirs(index.folder)
+    q = jobs.start_access_log_by_key(file_message_stream(spark, inbox, "*.parquet", max_files_per_trigger=1), seed, run,
+                                     f"{run}/c", client_factory=index, trigger=DRAIN, archive=False)
+    q.awaitTermination()
+    assert q.exception() is None
+    records = valid_rows(spark, folder)
+    verdicts = jobs.current_verdicts(spark, run)
+    expected = reconcile.running_reconcile(records, seed)
+    assert_same_rows(verdicts.select("partition", "offset", "id", "verdict", F.col("emitted.responseSize").alias("emitted_size")).toPandas(),
+                     expected.toPandas())
+    emitted = verdicts.where("emitted is not null").count()
+    assert emitted == expected.where("emitted_size is not null").count()
+    batches = {int(n.split("=")[1]) for n in os.listdir(f"{run}/reports") if n.startswith("batch_id=")}
+    assert len(batches) >= 3 and batches == {r.mb for r in spark.read.parquet(f"{run}/judged").select("mb").distinct().collect()}
+    state = {r.id: {c: r[c] for c in PAYLOAD_ID} for r in jobs.current_state(spark, run).collect()}
+    live = index.contents()
+    assert {r.id for r in verdicts.where("emitted is not null").select("id").distinct().collect()} <= set(live)
+    assert all(state[i] == doc for i, doc in live.items())
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), "id string, n long", buckets=8)
+    rows = lambda pairs: spark.createDataFrame(pairs, "id string, n long")
+    contents = lambda version: {r.id: r.n for r in table.read(version).collect()}
+    table.write(rows([(str(i), 0) for i in range(50)]), 0)
+    for version in (1, 2, 3):
+        change = rows([("7", version), ("new", version)])
+        touched = table.touched(change)
+        kept = table.read(version - 1, touched).join(change, "id", "left_anti")
+        table.write(kept.unionByName(change), version, touched, version - 1)
+        assert sum(v == version for v in table.places(version).values()) == len(touched) <= 2
+    expected = {str(i): 0 for i in range(50)} | {"7": 3, "new": 3}
+    assert contents(3) == expected
+    table.drop_before(3)
+    assert contents(3) == expected and table.lists.versions() == [3]
+    assert not os.path.exists(tmp_path / f"t/data/v=1/bucket={table.touched(rows([('7', 1)]))[0]}")
+    table.write(rows([]), 4, table.touched(rows([("7", 0)])), 3)
+    assert "7" not in contents(4) and BucketedTable(spark, str(tmp_path / "empty"), "id string").latest() is None
+
+
 def latest_state(spark, root):
     state = VersionedTable(spark, f"{root}/state")
     return state.read(state.latest()).select(*PAYLOAD_ID, "last_batch").toPandas()
@@ -242,6 +287,23 @@ def test_ledger_admits_once_and_replays(spark, tmp_path):
     assert ledger.admit(msgs, 1).count() == 0
 
 
+def test_ledger_keeps_a_range_per_gap(spark, tmp_path):
+    """Many micro-batches in order, with copies of old messages, one gap that is filled later and a replay."""
+    ledger = MessageLedger(spark, str(tmp_path / "ledger"), bucket_size=50)
+    message = lambda offsets: spark.createDataFrame([("t", n % 2, n // 2) for n in offsets], "topic string, partition int, offset long")
+    admit = lambda offsets, batch: {2 * r.offset + r.partition for r in ledger.admit(message(offsets), batch).collect()}
+    for batch in range(12):
+        first = batch * 40
+        new = set(range(first, first + 40)) - {100}
+        assert admit([*new, *range(0, first, 7)], batch) == new | ({100} & {n for n in range(0, first, 7)})
+    assert ledger.ranges.read(12).count() == 3
+    assert admit([100, 101, 480], 12) == {100, 480}
+    assert admit([100, 101, 480], 12) == {100, 480}
+    assert admit([100, 480, 481], 13) == {481}
+    assert {tuple(r) for r in ledger.ranges.read(14).collect()} == {("t", 0, 0, 240), ("t", 1, 0, 240)}
+    assert ledger.ranges.versions() == [13, 14]
+
+
 def test_event_time_counts_close_windows(spark):
     folder = tables_dir("sf0.001")
     out = streams.status_counts_event_time(spark, folder).toPandas()
