@@ -17,7 +17,7 @@ from logrules.schema import PAYLOAD_FIELDS
 from logrules.session import new_run_dir
 from logrules.sources.state_store import DEFAULT_AS_OF, stored_records
 from logrules.sources.versions import VersionedTable, _fs
-from logrules.streaming import jobs
+from logrules.streaming import client_versions, jobs
 from logrules.streaming.source import file_message_stream
 
 DRAIN = {"availableNow": True}
@@ -105,6 +105,15 @@ def access_log_stream_by_key(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return jobs.current_state(spark, run)
 
 
+def stream_state(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every version of every client's record, kept up to date while the log streams in."""
+    run = new_run_dir(spark, "stream_state")
+    _drain(client_versions.start_client_versions(message_stream(spark, tables_dir, max_files_per_trigger), f"{run}/versions",
+                                                 f"{run}/checkpoint", trigger=DRAIN))
+    return client_versions.client_versions(spark, f"{run}/versions", stored_records(spark, tables_dir, as_of))
+
+
 def _run_by_batch(spark: SparkSession, tables_dir: str, name: str, as_of: dt.datetime,
                   max_files_per_trigger: int | None, archive: bool = True) -> str:
     """Drain the per-batch main job; returns the folder that holds its outputs."""
