@@ -8,6 +8,7 @@ remembered, so the cost follows the number of distinct words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -36,19 +37,24 @@ def _cores(word: str) -> list[str]:
     return ["▁" + run for run in _LETTERS.findall(word.lower()) if any(map(str.isalpha, run))]
 
 
+def _log_sum(a: float, b: float) -> float:
+    """Log of the sum of two numbers given by their logs."""
+    low, high = sorted((a, b))
+    return high + math.log1p(math.exp(low - high)) if low > -math.inf else high
+
+
 def _expected_counts(word: str, prob: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
     """How often each piece occurs in ``word``, averaged over its segmentations by probability."""
     n = len(word)
-    cuts = [(i, j, p) for i in range(n) for j in range(i + 1, min(n, i + longest) + 1)
+    cuts = [(i, j, math.log(p)) for i in range(n) for j in range(i + 1, min(n, i + longest) + 1)
             if (p := prob.get(word[i:j], UNKNOWN if j == i + 1 else 0.0))]
-    forward, backward = [1.0] + [0.0] * n, [0.0] * n + [1.0]
+    forward, backward = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
     for i, j, p in cuts:
-        forward[j] += forward[i] * p
+        forward[j] = _log_sum(forward[j], forward[i] + p)
     for i, j, p in reversed(cuts):
-        backward[i] += backward[j] * p
-    if forward[n] > 0:
-        for i, j, p in cuts:
-            yield word[i:j], forward[i] * p * backward[j] / forward[n]
+        backward[i] = _log_sum(backward[i], backward[j] + p)
+    for i, j, p in cuts:
+        yield word[i:j], math.exp(forward[i] + p + backward[j] - forward[n])
 
 
 def fit_languages(labelled: DataFrame, model_file: str, fit_rows: int = 4000, rounds: int = 2,
@@ -61,7 +67,7 @@ def fit_languages(labelled: DataFrame, model_file: str, fit_rows: int = 4000, ro
     """
     sample = bounded_sample(labelled.where("text is not null and lang is not null"), key, fit_rows)
     words = settled(sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-                    .where("word != '' and length(word) <= 40").groupBy("lang", "word").count())
+                    .where("word != ''").groupBy("lang", "word").count())
     pieces = letter_pieces(model_file)
     known, longest = set(pieces), max(map(len, pieces))
     langs = sorted(r.lang for r in words.select("lang").distinct().collect())
@@ -88,8 +94,8 @@ def fit_languages(labelled: DataFrame, model_file: str, fit_rows: int = 4000, ro
 class LanguageScorer:
     """Log-likelihood of texts in each language."""
 
-    #: Longer runs of letters are cut here, to keep probabilities within the range of a double.
-    RUN = 40
+    #: Characters after which sums are brought back to the range of a double.
+    RESCALE = 8
 
     def __init__(self, langs: list[str], pieces: dict[str, tuple[float, ...]]):
         self.langs, self.pieces = langs, pieces
@@ -110,21 +116,31 @@ class LanguageScorer:
             ends = np.array([len(w) for w in part])
             sums = np.zeros((ends.max() + 1, len(part), len(self.langs)))
             sums[0] = 1
+            scale, logs = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
             for k, numbers in enumerate(found := self.table.find(part), 1):
                 if k == 1:
                     unknown = np.where(numbers < 0, UNKNOWN, 0.0)[:, :, None]
-            for start in range(ends.max()):
+            for start in range(ends.max() + 1):
+                if start and start % self.RESCALE == 0:
+                    reached = sums[start:start + self.table.longest + 1]
+                    top = reached.max(axis=0)
+                    top[top == 0] = 1  # words that ended before
+                    reached /= top
+                    scale += np.log(top)
+                if (ended := np.flatnonzero(ends == start)).size:
+                    logs[ended] = np.log(sums[start, ended]) + scale[ended]
+                if start == ends.max():
+                    break
                 sums[start + 1] += sums[start] * unknown[start]
                 for k, numbers in enumerate(found, 1):
                     if start < len(numbers) and (hit := np.flatnonzero(numbers[start] >= 0)).size:
                         sums[start + k, hit] += sums[start, hit] * self.prob[numbers[start, hit]]
-            logs = np.log(sums[ends, np.arange(len(part))])
             for i, row in zip(group, np.column_stack([logs, np.ones(len(part))])):
                 out[i] = row.tobytes()
         return out
 
     def _words(self, words: list[str]) -> list[bytes]:
-        cores = [[run[i:i + self.RUN] for run in _cores(w) for i in range(0, len(run), self.RUN)] for w in words]
+        cores = [_cores(w) for w in words]
         return [np.frombuffer(b).reshape(-1, len(self.langs) + 1).sum(axis=0).tobytes()
                 if len(b) > 8 * len(self.langs) + 8 or not b else b for b in self.cores.joined(cores)]
 

@@ -27,10 +27,13 @@ class WordMemo(dict):
     """Bytes computed once per distinct word.
 
     ``make`` gets a list of unseen words and returns bytes for each. The memo is emptied
-    when it would pass ``limit`` words, so memory stays bounded whatever the corpus holds;
-    frequent words are back after one more computation.
+    when it would pass ``limit`` words, and words of more than ``LONGEST`` characters are not
+    kept, so memory stays bounded whatever the corpus holds; frequent words are back after one
+    more computation.
     """
 
+    LONGEST = 64
+
     def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int):
         super().__init__()
         self.make, self.limit = make, limit
@@ -43,7 +46,11 @@ class WordMemo(dict):
             self.clear()
             unseen = list(words)
         self.update(zip(unseen, self.make(unseen)))
-        return [b"".join(map(self.__getitem__, words)) for words in lists]
+        found = [b"".join(map(self.__getitem__, words)) for words in lists]
+        for word in unseen:
+            if len(word) > self.LONGEST:
+                del self[word]
+        return found
 
 
 def portions(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
@@ -95,10 +102,16 @@ class Substrings:
         return found
 
 
-def by_length(words: list[str], size: int = 4096) -> Iterator[list[int]]:
-    """Positions of ``words`` in groups of similar length."""
-    order = sorted(range(len(words)), key=lambda i: len(words[i]))
-    return (order[i:i + size] for i in range(0, len(order), size))
+def by_length(words: list[str], size: int = 4096, cells: int = 1 << 18) -> Iterator[list[int]]:
+    """Positions of ``words`` in groups of similar length, of ``size`` words and about ``cells`` characters at most."""
+    group = []
+    for i in sorted(range(len(words)), key=lambda i: len(words[i])):
+        if group and (len(group) == size or (len(group) + 1) * len(words[i]) > cells):
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logrules.llm import (components, language, mixing, neighbours, pieces, quality, sharding, simhash, token_files,
+from logrules.llm import (components, jobs, language, mixing, neighbours, pieces, quality, sharding, simhash, token_files,
                           toxicity, warc)
-from logrules.llm.words import tokenizer_file
+from logrules.llm.words import WordMemo, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string"
 PIECES, WORDS = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -145,6 +145,46 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert all(r.lang == r.p.lang_pred and 0 <= r.p.score <= 1 for r in found)
 
 
+def test_languages_without_spaces_are_learned(spark):
+    """Made-up texts: long runs of letters without a space, and a very long one."""
+    rng = random.Random(5)
+    signs = {"zz": "的一是不了人我在有他这中大来上", "yy": "のにはをたがでてとしれさ"}
+    rows = [(i, "".join(rng.choices(letters, k=60 if i else 20_000)), lang) for i in range(40) for lang, letters in signs.items()]
+    df = spark.createDataFrame([*rows, *((i, "plain words with spaces between them", "xx") for i in range(20))],
+                               "doc_id long, text string, lang string")
+    model = language.fit_languages(df.where("doc_id between 1 and 19"), tokenizer_file(PIECES))
+    found = df.where("doc_id = 0 or doc_id >= 20").select("lang", language.predict_language(df, *model).alias("p")).collect()
+    assert model[0] == ["xx", "yy", "zz"]
+    assert all(r.lang == r.p.lang_pred and 0 <= r.p.score <= 1 for r in found)
+
+
+def test_word_likelihood_sums_all_segmentations():
+    pieces = {"▁": (0.2, 0.1), "a": (0.1, 1e-9), "b": (0.05, 0.2), "ab": (0.2, 1e-5), "▁a": (0.1, 0.01), "bab": (0.01, 0.1)}
+
+    def total(word, k):
+        if not word:
+            return 1.0
+        return sum((pieces[word[:n]][k] if word[:n] in pieces else language.UNKNOWN * (n == 1)) * total(word[n:], k)
+                   for n in range(1, len(word) + 1) if word[:n] in pieces or n == 1)
+
+    scorer = language.LanguageScorer(["one", "two"], pieces)
+    words = ["▁", "▁abab", "▁babcabbab", "▁abababababababcc", "▁" + "ab" * 9]
+    for word, data in zip(words, scorer._forward(words)):
+        assert np.frombuffer(data)[:2] == pytest.approx([np.log(total(word, k)) for k in (0, 1)])
+        shares = Counter()
+        for piece, share in language._expected_counts(word, {p: v[0] for p, v in pieces.items()}, 4):
+            shares[piece] += share
+        assert sum(len(p) * n for p, n in shares.items()) == pytest.approx(len(word))
+    assert np.isfinite(np.frombuffer(scorer._forward(["▁" + "xa" * 5000])[0])).all()
+
+
+def test_remembered_words_take_bounded_memory():
+    memo = WordMemo(lambda words: [w.encode() for w in words], 1000)
+    for i in range(50):
+        assert memo.joined([[f"{i}" + "x" * 10_000, "short", f"{i}"]]) == [f"{i}{'x' * 10_000}short{i}".encode()]
+    assert len(memo) == 51 and sum(map(len, memo)) < 200
+
+
 def test_toxicity_sees_through_disguise():
     lexicon = toxicity.ToxicityLexicon({toxicity.fold("idiot"): 5.0, toxicity.fold("trash"): 4.0}, 0.5)
     assert all(lexicon.score(t) >= 0.5 for t in ("You IDIOT", "an 1d10t!", "іdіоt", "tr@sh"))
@@ -160,6 +200,14 @@ def test_lexicon_is_learned_from_labels(spark):
     assert lexicon.score("a zorgle here") >= 0.5 and lexicon.score("word ward") < 0.5
 
 
+def test_vectors_with_a_missing_or_infinite_part_take_no_part(spark, tmp_path):
+    nan, inf = float("nan"), float("inf")
+    rows = [(i, [float(i % 7), 1.0]) for i in range(45)] + [(60, [nan, 1.0]), (61, [inf, 1.0]), (80, [None, 1.0]), (81, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = jobs.nearest_vectors(spark, str(tmp_path)).collect()
+    assert {r.query_id for r in found} == {0, 20, 40} and max(r.vec_id for r in found) < 45 and len(found) == 60
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     data = rng.integers(-20, 20, (300, 6)).astype(float)
