@@ -15,6 +15,7 @@ from logrules.llm.simhash import near_duplicates
 from logrules.llm.token_files import read_token_files, write_token_files
 from logrules.llm.suffixes import drop_repeats
 from logrules.llm.toxicity import fit_lexicon, toxicity
+from logrules.llm.warc import captures, normalise_archives, read_archives, write_streams
 from logrules.llm.words import tokenizer_file
 from logrules.session import new_run_dir, table_path
 
@@ -88,6 +89,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, normalise the archives and read each record back at its offset."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    streams = write_streams(captures(pages), new_run_dir(spark, "streams"))
+    return read_archives(normalise_archives(streams, new_run_dir(spark, "archives")), payloads=False)
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to the same text."""
     ids = encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))

@@ -22,7 +22,6 @@ from logrules.llm.words import settled, word_count
 
 #: Documents settled together in one task, and open documents combined per step above that.
 BUCKET_ROWS = 4096
-TRIES = 16
 BROADCAST_SOURCES = 100_000
 
 
@@ -52,9 +51,9 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
         F.least(cap, F.col("weight") * F.max("level").over(everything)).cast("double").alias("target"))
 
 
-def _trade(size: list[int], part: list[float], draw: Callable[[], float], last: bool) -> tuple[list[float], float]:
-    """Round ``part`` to 0 or 1 pair by pair; one may stay open unless ``last``. Also returns the words missed."""
-    part, held, missed = list(part), -1, 0.0
+def _trade(size: list[int], part: list[float], draw: Callable[[], float], last: bool) -> list[float]:
+    """Round ``part`` to 0 or 1 pair by pair; one may stay open unless ``last``."""
+    part, held = list(part), -1
     for j, p in enumerate(part):
         if not 0 < p < 1:
             continue
@@ -74,19 +73,17 @@ def _trade(size: list[int], part: list[float], draw: Callable[[], float], last:
             if held_done:
                 held = -1 if other_done else j
     if last and held >= 0:
-        p, part[held] = part[held], float(draw() < part[held])
-        missed = abs(part[held] - p) * size[held]
-    return part, missed
+        part[held] = float(draw() < part[held])
+    return part
 
 
 def _round_bucket(seed: int, last: bool):
-    """Settle one bucket. The last document of a source is rounded alone, so of a few runs the closest counts."""
+    """Settle one bucket. The last document of a source is rounded alone."""
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("key", "ascending")])
         size, part = rows["size"].to_pylist(), rows["part"].to_pylist()
         draw = random.Random(f"{seed} {rows['bucket'][0]} {len(part)} {rows['key'][0]}").random
-        part, _ = min((_trade(size, part, draw, last) for _ in range(TRIES if last else 1)), key=lambda t: t[1])
-        return rows.set_column(rows.column_names.index("part"), "part", pa.array(part, pa.float64()))
+        return rows.set_column(rows.column_names.index("part"), "part", pa.array(_trade(size, part, draw, last), pa.float64()))
     return run
 
 

@@ -9,8 +9,9 @@ found are summed and set against the length of the text.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -22,8 +23,7 @@ from logrules.llm.words import bounded_sample, settled
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used as letters.
 #: A 1 stands for i or l, so these two fold together.
 FOLDED = str.maketrans("авекмнорстухіјѕԁԛԝαβεικνορτυχ03457@$1l", "abekmhopctyxijsdqwabeikvoptuxoeastasii")
-#: Phrases in which a lexicon term is harmless.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clown shoes", "scum line", "pond scum")
+_SIGNS = re.compile(r"^[\W\d_]+")
 
 
 def fold(text: str | None) -> str:
@@ -31,19 +31,33 @@ def fold(text: str | None) -> str:
     return (text or "").lower().translate(FOLDED)
 
 
+def _words(text: str | None) -> list[str]:
+    """Folded words without the signs they begin with, such as quotes and brackets."""
+    return [_SIGNS.sub("", word) for word in fold(text).split()]
+
+
 def _terms(text: str | None, shortest: int, longest: int) -> set[str]:
     """Stems a lexicon could hold: the beginnings of the text's words."""
     found = set()
-    for word in set(fold(text).split()):
+    for word in set(_words(text)):
         n = next((i for i, c in enumerate(word[:longest]) if not c.isalpha()), min(len(word), longest))
         found.update(word[:k] for k in range(shortest, n + 1))
     return found
 
 
+def _phrases(text: str | None, terms: set[str], longest: int) -> set[str]:
+    """Words that begin with one of ``terms``, each with the word before and with the word after it."""
+    words, found = _words(text), set()
+    for i, word in enumerate(words):
+        if any(word[:k] in terms for k in range(1, longest + 1)):
+            found.update(" ".join(pair) for pair in (words[i - 1:i + 1] if i else [], words[i:i + 2]) if len(pair) == 2)
+    return found
+
+
 class ToxicityLexicon:
     """Terms with weights, exception phrases and the score at which a text counts as toxic."""
 
-    def __init__(self, weights: dict[str, float], cut: float = 1.0, exceptions: tuple[str, ...] = EXCEPTIONS):
+    def __init__(self, weights: dict[str, float], cut: float = 1.0, exceptions: tuple[str, ...] = ()):
         self.weights, self.cut, self.exceptions = weights, cut, exceptions
         self.automaton = ahocorasick.Automaton()
         for phrase in {*weights, *map(fold, exceptions)}:
@@ -92,42 +106,50 @@ def _one_per_passage(sample: DataFrame) -> DataFrame:
     return sample.withColumn("passage", F.array_min(pairs)).dropDuplicates(["toxic", "passage"]).drop("passage")
 
 
-def fit_lexicon(labelled: DataFrame, fit_rows: int = 8000, shortest: int = 4, longest: int = 12,
-                key: str = "doc_id") -> ToxicityLexicon:
+def fit_lexicon(labelled: DataFrame, fit_rows: int = 8000, shortest: int = 3, longest: int = 12,
+                key: str = "doc_id", harmless_texts: int = 5) -> ToxicityLexicon:
     """Learn terms and weights from ``text`` and ``toxic`` (0 or 1) of about ``fit_rows`` rows.
 
     A term is a word beginning of ``shortest`` to ``longest`` letters whose log odds between toxic
     and other texts, its weight, exceed 3 and can't be chance (a log-likelihood ratio of 30 leaves
-    less than one false term among a million). Rows with a null text or label are left out.
+    less than one false term among a million). A word pair with a term is an exception if at least
+    ``harmless_texts`` texts that aren't toxic hold it and it is commoner in these than in toxic ones.
+    Rows with a null text or label are left out.
     """
     sample = settled(_one_per_passage(bounded_sample(
         labelled.where("text is not null and toxic is not null"), key, fit_rows)
         .select((F.col("toxic") > 0).cast("int").alias("toxic"), "text")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: tuple[Counter, Counter] = (Counter(), Counter())
-        for b in batches:
-            for toxic, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                sums[toxic].update(_terms(text, shortest, longest))
-        for toxic, terms in enumerate(sums):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(terms), pa.string()), pa.array([n * toxic for n in terms.values()], pa.int64()),
-                 pa.array([n * (1 - toxic) for n in terms.values()], pa.int64())], ["term", "bad", "good"])
+    def counted(found: Callable[[str], set[str]]) -> DataFrame:
+        """Toxic (``bad``) and other (``good``) texts that hold each string."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: tuple[Counter, Counter] = (Counter(), Counter())
+            for b in batches:
+                for toxic, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                    sums[toxic].update(found(text))
+            for toxic, terms in enumerate(sums):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(terms), pa.string()), pa.array([n * toxic for n in terms.values()], pa.int64()),
+                     pa.array([n * (1 - toxic) for n in terms.values()], pa.int64())], ["term", "bad", "good"])
+        return sample.mapInArrow(count, "term string, bad long, good long").groupBy("term") \
+            .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
     texts = dict(sample.groupBy("toxic").count().collect())
     bad, good = texts.get(1, 0), texts.get(0, 0)
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     seen, total = F.col("bad") + F.col("good"), max(1, bad + good)
     part = lambda n, all_of: F.when(n > 0, n * F.log(n * total / (seen * all_of))).otherwise(0.0)
-    terms = sample.mapInArrow(count, "term string, bad long, good long").groupBy("term") \
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")) \
+    terms = counted(lambda text: _terms(text, shortest, longest)) \
         .where((odds > 3) & (2 * (part(F.col("bad"), bad) + part(F.col("good"), good)) > 30)) \
         .select("term", "bad", odds.alias("odds")).collect()
     # Of beginnings that occur in the same texts only the longest is kept.
     longer = {(r.term[:-1], r.bad) for r in terms}
     chosen = {r.term: r.odds for r in terms if (r.term, r.bad) not in longer}
+    held = set(chosen)
+    exceptions = tuple(r.term for r in counted(lambda text: _phrases(text, held, longest))
+                       .where((F.col("good") >= harmless_texts) & (odds < 0)).select("term").collect())
     # At a cut of 1 a score s comes from the strength s / (1 - s).
-    scored = sample.select(toxicity(sample, ToxicityLexicon(chosen)).alias("score"), F.col("toxic") > 0).collect()
+    scored = sample.select(toxicity(sample, ToxicityLexicon(chosen, exceptions=exceptions)).alias("score"), F.col("toxic") > 0).collect()
     ranked = sorted((s / (1 - s), toxic) for s, toxic in scored)
     # The cut with the fewest wrong texts, half-way to the next strength below it.
     wrong = sum(not toxic for _, toxic in ranked)
@@ -137,7 +159,7 @@ def fit_lexicon(labelled: DataFrame, fit_rows: int = 8000, shortest: int = 4, lo
         if strength > below and wrong < best:
             best, cut = wrong, (strength + below) / 2
         wrong += 1 if toxic else -1
-    return ToxicityLexicon(chosen, cut)
+    return ToxicityLexicon(chosen, cut, exceptions)
 
 
 def toxicity(docs: DataFrame, lexicon: ToxicityLexicon, text_col: str = "text") -> Column:

@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logrules.llm import (components, jobs, language, mixing, neighbours, pieces, quality, sharding, simhash, token_files,
+from logrules.llm import (components, files, jobs, language, mixing, neighbours, pieces, quality, sharding, simhash, token_files,
                           toxicity, warc)
 from logrules.llm.words import WordMemo, tokenizer_file
 
@@ -186,7 +187,7 @@ def test_remembered_words_take_bounded_memory():
 
 
 def test_toxicity_sees_through_disguise():
-    lexicon = toxicity.ToxicityLexicon({toxicity.fold("idiot"): 5.0, toxicity.fold("trash"): 4.0}, 0.5)
+    lexicon = toxicity.ToxicityLexicon({toxicity.fold("idiot"): 5.0, toxicity.fold("trash"): 4.0}, 0.5, ("trash can",))
     assert all(lexicon.score(t) >= 0.5 for t in ("You IDIOT", "an 1d10t!", "іdіоt", "tr@sh"))
     assert all(lexicon.score(t) == 0 for t in (None, "", "fine words", "the trash can", "unidiot"))
 
@@ -200,6 +201,35 @@ def test_lexicon_is_learned_from_labels(spark):
     assert lexicon.score("a zorgle here") >= 0.5 and lexicon.score("word ward") < 0.5
 
 
+def test_lexicon_learns_quoted_and_short_terms_and_exceptions(spark):
+    """Made-up labels: "zug" is toxic even in quotes, but a "zug bag" is harmless."""
+    rng = random.Random(3)
+    text = lambda *more: " ".join([*rng.choices([f"w{chr(97 + i)}rd" for i in range(26)], k=15), *more])
+    rows = [(i, text('"zug"', f"w{i}") if i % 4 == 0 else text("zug", "bag") if i % 20 == 1 else text(), int(i % 4 == 0)) for i in range(800)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon.score('he said "zug" (zug)') >= 0.5 and lexicon.score("carry the zug bag home") == 0
+
+
+def test_mixing_keeps_every_share():
+    """Over many draws each document goes as often as its share says, whatever its size."""
+    size, share, draws = [50, 20, 9, 4, 1], [0.3] * 5, 20_000
+    rng = random.Random(7)
+    sums = np.zeros(5)
+    for _ in range(draws):
+        found = np.array(mixing._trade(size, share, rng.random, True))
+        assert set(found) <= {0.0, 1.0}
+        sums += found
+    assert sums / draws == pytest.approx(share, abs=0.015)
+
+
+def test_spark_names_of_s3_are_understood(monkeypatch):
+    asked = []
+    monkeypatch.setattr(files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=asked.append)))
+    for name in ("s3a://bucket/x", "s3n://bucket/x", "s3://bucket/x"):
+        files.located(name)
+    assert asked == ["s3://bucket/x"] * 3
+
+
 def test_vectors_with_a_missing_or_infinite_part_take_no_part(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [float(i % 7), 1.0]) for i in range(45)] + [(60, [nan, 1.0]), (61, [inf, 1.0]), (80, [None, 1.0]), (81, None)]
