@@ -204,8 +204,8 @@ def test_lexicon_is_learned_from_labels(spark):
 def test_lexicon_learns_quoted_and_short_terms_and_exceptions(spark):
     """Made-up labels: "zug" is toxic even in quotes, but a "zug bag" is harmless."""
     rng = random.Random(3)
-    text = lambda *more: " ".join([*rng.choices([f"w{chr(97 + i)}rd" for i in range(26)], k=15), *more])
-    rows = [(i, text('"zug"', f"w{i}") if i % 4 == 0 else text("zug", "bag") if i % 20 == 1 else text(), int(i % 4 == 0)) for i in range(800)]
+    text = lambda *more: " ".join([*("".join(rng.choices("bcdfgh", k=4)) for _ in range(15)), *more])
+    rows = [(i, text('"zug"', "x") if i % 4 == 0 else text("zug", "bag") if i % 40 == 1 else text(), int(i % 4 == 0)) for i in range(400)]
     lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     assert lexicon.score('he said "zug" (zug)') >= 0.5 and lexicon.score("carry the zug bag home") == 0
 
