@@ -72,6 +72,9 @@ def bot_scores(records: DataFrame, labels: DataFrame, browser_mark: str, reg: fl
     # Only reviewed clients train, so the cached training set is small; without it every
     # solver iteration would recompute the feature aggregation over the whole log.
     train = feats.join(lab, "id").persist()
+    if train.isEmpty():  # nothing to learn from: every client is as likely a bot as not
+        train.unpersist()
+        return feats.select("id", F.lit(0.5).alias("p_bot"), F.lit("bot").alias("predicted"), F.lit(False).alias("reviewed"))
     # Logistic regression standardizes features itself, so it takes the assembled vector directly.
     model = Pipeline(stages=[_assembler()[0], LogisticRegression(featuresCol="raw", labelCol="y",
                                                                  regParam=reg, elasticNetParam=0.0,
@@ -90,8 +93,30 @@ def client_clusters(records: DataFrame, browser_mark: str, k: int = 6, seed: int
     feats = client_features(records, browser_mark).na.fill(0.0, FEATURES)
     # One row per client, spilled to disk if needed, so k-means iterations do not rescan the log.
     train = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    if train.isEmpty():
+        train.unpersist()
+        return feats.select("id", F.lit(0).alias("cluster"), "requests", *FEATURES[1:])
     model = Pipeline(stages=[*_assembler(), KMeans(k=k, seed=seed, featuresCol="features",
                                                    predictionCol="cluster")]).fit(train)
     train.unpersist()
     return model.transform(feats).select("id", F.col("cluster").cast("int").alias("cluster"), "requests",
                                          *FEATURES[1:])
+
+
+def score_thresholds(scores: DataFrame, audits: DataFrame, reviews: DataFrame, thresholds: range = range(10, 100, 10)) -> DataFrame:
+    """How the bot scores fare on audited clients that no review trained on, per threshold in per cent.
+
+    A client is flagged if its score reaches the threshold. There is a row per threshold even without
+    such clients; precision is null if none is flagged and recall if none is a bot.
+    """
+    tested = scores.join(audits.select(F.col("ip").alias("id"), (F.col("label") == "bot").alias("bot")), "id") \
+        .join(reviews.select(F.col("ip").alias("id")), "id", "left_anti")
+    flags = lambda name, also: [F.count_if((F.col("p_bot") >= t / 100) & also).alias(f"{name}_{t}") for t in thresholds]
+    found = tested.agg(F.count(F.lit(1)).alias("test_clients"), F.count_if("bot").alias("test_bots"),
+                       *flags("flagged", F.lit(True)), *flags("bots", F.col("bot")))
+    rows = F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"flagged_{t}").alias("flagged"), F.col(f"bots_{t}").alias("flagged_bots"))
+                     for t in thresholds])
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return found.select("test_clients", "test_bots", F.explode(rows).alias("r")).select(
+        "r.threshold", "test_clients", "test_bots", "r.flagged", "r.flagged_bots") \
+        .withColumns({"precision": share("flagged_bots", "flagged"), "recall": share("flagged_bots", "test_bots")})

@@ -23,6 +23,8 @@ class IndexClient(Protocol):
 
     def add(self, documents: list[dict]) -> None: ...
 
+    def delete(self, ids: list[str]) -> None: ...
+
     def commit(self) -> None: ...
 
 
@@ -70,6 +72,41 @@ def _chunks(rows: Iterable, size: int) -> Iterator[list[dict]]:
         yield chunk
 
 
+def index_changes(indexed: DataFrame, wanted: DataFrame, fields: list[str], key: str = "id") -> DataFrame:
+    """What turns the documents ``indexed`` into those ``wanted``: the key, ``action`` and the fields as they should be.
+
+    ``add`` for a key the index lacks, ``delete`` (with null fields) for one it should not have, and
+    ``update`` where a field differs. Equal documents give no row, so comparing again after applying
+    the changes gives none. Both tables are unique on the key.
+    """
+    side = lambda df, name: df.select(F.col(key), F.struct(*fields).alias(name))
+    both = side(indexed, "_old").join(side(wanted, "_new"), key, "full_outer")
+    action = F.when(F.col("_old").isNull(), "add").when(F.col("_new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(key, action.alias("action"), *[f"_new.{f}" for f in fields])
+
+
+def apply_changes(changes: DataFrame, client_factory: Callable[[], IndexClient], key: str = "id", chunk_size: int = 500) -> bool:
+    """Send the additions, updates and deletions of :func:`index_changes`, then commit once; nothing if there are none.
+
+    Each change is sent as a whole document or a key, so a retried task only repeats itself.
+    """
+    if changes.isEmpty():
+        return False
+    fields = [c for c in changes.columns if c != "action"]
+
+    def send(rows):
+        client = client_factory()
+        for chunk in _chunks(rows, chunk_size):
+            if gone := [row[key] for row in chunk if row["action"] == "delete"]:
+                client.delete(gone)
+            if kept := [{f: row[f] for f in fields} for row in chunk if row["action"] != "delete"]:
+                client.add(kept)
+
+    changes.foreachPartition(send)
+    client_factory().commit()
+    return True
+
+
 def publish(df: DataFrame, client_factory: Callable[[], IndexClient], chunk_size: int = 500) -> bool:
     """Send every row of ``df`` once, in chunks of at most ``chunk_size``, then commit once.
 

@@ -136,11 +136,7 @@ def reconcile_by_batch(records: DataFrame, stored: DataFrame, seconds: int = BAT
         F.bool_and(F.coalesce(F.col("responseCode") == F.col("s_responseCode"), F.lit(False))).alias("codes_equal"),
         first.alias("first"))
     candidates = per_batch.where(F.col("all_stored") & (F.col("rows") == F.col("ids"))).select("batch_start")
-    ordered = a.join(candidates, "batch_start", "left_semi")
-    w = Window.partitionBy("batch_start").orderBy("timestamp", "partition", "offset")
-    breaks = (ordered.withColumn("_prev", F.lag("id").over(w))
-              .groupBy("batch_start")
-              .agg(F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") >= F.col("id"))).alias("breaks")))
+    breaks = order_breaks(a.join(candidates, "batch_start", "left_semi"))
     b = per_batch.join(breaks, "batch_start", "left")
     gate = F.col("all_stored") & (F.col("rows") == F.col("ids")) & (F.col("breaks") == 0)
     v = (F.when(~F.coalesce(gate, F.lit(False)), F.lit("passthrough"))
@@ -153,6 +149,24 @@ def reconcile_by_batch(records: DataFrame, stored: DataFrame, seconds: int = BAT
     return out.select("batch_start", "rows", "verdict", emitted.cast("long").alias("emitted"))
 
 
+def order_breaks(records: DataFrame, slice_micros: int = 100_000) -> DataFrame:
+    """``batch_start`` and ``breaks``: how often an id doesn't come after the one before it in message order.
+
+    A batch is cut into slices of time. A slice is summed up by its first id, its last id and its own
+    breaks, and neighbouring slices by comparing the last id of one with the first of the next, so no
+    task has to sort a whole batch.
+    """
+    order = ["timestamp", "partition", "offset"]
+    cut = records.select("batch_start", "id", *order, F.floor(micros("timestamp") / F.lit(slice_micros)).alias("slice"))
+    before = F.lag("id").over(Window.partitionBy("batch_start", "slice").orderBy(*order))
+    slices = cut.withColumn("before", before).groupBy("batch_start", "slice").agg(
+        F.count_if(F.col("before") >= F.col("id")).alias("inside"),
+        F.min_by("id", F.struct(*order)).alias("first"), F.max_by("id", F.struct(*order)).alias("last"))
+    seam = F.lag("last").over(Window.partitionBy("batch_start").orderBy("slice")) >= F.col("first")
+    return slices.withColumn("seam", F.coalesce(seam.cast("int"), F.lit(0))).groupBy("batch_start").agg(
+        F.sum(F.col("inside") + F.col("seam")).alias("breaks"))
+
+
 def _rank_struct(size: Column, stored_first: int, t: Column, p: Column, o: Column) -> Column:
     return F.struct(size.cast("long").alias("size"), F.lit(stored_first).alias("stored"),
                     (-t).alias("t"), (-p.cast("long")).alias("p"), (-o).alias("o"),

@@ -105,28 +105,37 @@ def rule_report(records: DataFrame) -> DataFrame:
     """All six rule results as one table (rule, id, userAgent, value).
 
     Every rule runs whatever the others return, so a batch without 200 rows
-    still gets its counts, alerts and repetitions. The rules share passes:
-    both counts and the largest 200 row come from one aggregation, both alert
-    rules from one filter, and the repetitions from one grouping.
+    still gets its counts, alerts and repetitions. The records are read once:
+    they are counted per client, alert status and user agent, each of these few
+    rows adds its part to every rule it matters to, and the parts are summed.
     """
-    code = F.col("responseCode")
-    null_s = F.lit(None).cast("string")
-    summary = records.agg(
-        F.count_if(code == 404).alias("c404"), F.count_if(code == 503).alias("c503"),
-        F.max(F.when(code == 200, earliest_largest(F.col("responseSize"), F.col("id")))).alias("b"))
-    singles = summary.select(F.explode(F.array(
-        F.struct(F.lit("count_404").alias("rule"), null_s.alias("id"), F.col("c404").cast("long").alias("value")),
-        F.struct(F.lit("count_503").alias("rule"), null_s.alias("id"), F.col("c503").cast("long").alias("value")),
-        F.struct(F.lit("largest_200").alias("rule"), F.col("b.id").alias("id"),
-                 F.col("b._size").cast("long").alias("value")))).alias("r"))
-    singles = singles.where(F.col("r.value").isNotNull()).select(
-        "r.rule", "r.id", null_s.alias("userAgent"), "r.value")
-    alerts_rows = records.where(code.isin(404, 503)).select(
-        F.when(code == 503, F.lit("alerts_503")).otherwise(F.lit("alerts_404")).alias("rule"),
-        "id", "userAgent", F.lit(None).cast("long").alias("value"))
-    reps = records.groupBy("id").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("id_repetitions").alias("rule"), "id", null_s.alias("userAgent"), F.col("n").cast("long").alias("value"))
-    return singles.unionByName(alerts_rows).unionByName(reps)
+    code, null_s, null_l = F.col("responseCode"), F.lit(None).cast("string"), F.lit(None).cast("long")
+    alert = code.isin(404, 503)
+    best = earliest_largest(F.col("responseSize").cast("long"), F.col("id"))
+    counted = records.groupBy("id", F.when(alert, code).alias("code"), F.when(alert, F.col("userAgent")).alias("agent")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(code == 200, best)).alias("best"))
+    null_best = F.lit(None).cast(counted.schema["best"].dataType)
+    part = lambda rule, id_, agent, n, top: F.struct(F.lit(rule).alias("rule") if isinstance(rule, str) else rule.alias("rule"),
+                                                     id_.alias("id"), agent.alias("userAgent"), n.alias("n"), top.alias("best"))
+    share = lambda status: F.when(F.col("code") == status, F.col("n")).otherwise(F.lit(0).cast("long"))
+    parts = counted.select(F.explode(F.filter(F.array(
+        part("id_repetitions", F.col("id"), null_s, F.col("n"), null_best),
+        part("count_404", null_s, null_s, share(404), null_best),
+        part("count_503", null_s, null_s, share(503), null_best),
+        part("largest_200", null_s, null_s, null_l, F.col("best")),
+        part(F.concat(F.lit("alerts_"), F.col("code").cast("string")), F.col("id"), F.col("agent"), F.col("n"), null_best)),
+        lambda p: p["rule"].isNotNull())).alias("p")).select("p.*")
+    # Both counts have a row even if there is no record.
+    nothing = records.sparkSession.range(2).select(
+        F.when(F.col("id") == 0, "count_404").otherwise("count_503").alias("rule"), null_s.alias("id"), null_s.alias("userAgent"),
+        F.lit(0).cast("long").alias("n"), null_best.alias("best"))
+    summed = parts.unionByName(nothing).groupBy("rule", "id", "userAgent").agg(F.sum("n").alias("n"), F.max("best").alias("best"))
+    is_alert, is_largest = F.startswith("rule", F.lit("alerts_")), F.col("rule") == "largest_200"
+    copies = F.when(is_alert, F.col("n")).otherwise(F.lit(1)).cast("int")
+    return summed.where(~is_largest | F.col("best").isNotNull()).select(
+        "rule", F.when(is_largest, F.col("best.id")).otherwise(F.col("id")).alias("id"), "userAgent",
+        F.when(is_largest, F.col("best._size")).when(~is_alert, F.col("n")).alias("value"),
+        F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).drop("_copy")
 
 
 def report_lines(records: DataFrame) -> DataFrame:

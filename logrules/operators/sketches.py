@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrules.functions import floor_time
+from logrules.schema import BATCH_SECONDS
 
 
 def approx_distinct_ids(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -40,3 +41,24 @@ def approx_top_pages(records: DataFrame, share: float = 0.01, tracked: int = 65_
     pages = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("requestPage"), F.col("t.count").cast("double").alias("approx_requests"))
     return pages.where(F.col("approx_requests") >= F.lit(share * 0.95) * total)
+
+
+def client_sketches(records: DataFrame, seconds: int = BATCH_SECONDS, precision: int = 14) -> DataFrame:
+    """One small summary of the distinct clients of every ``seconds`` of the log: ``batch_start``, ``clients``."""
+    return records.groupBy(floor_time("timestamp", seconds).alias("batch_start")).agg(
+        F.hll_sketch_agg("id", precision).alias("clients"))
+
+
+def rolling_active_clients(sketches: DataFrame, hours: tuple[int, int] = (24, 168)) -> DataFrame:
+    """Estimated distinct clients in the last day and week up to the end of every hour that has a summary.
+
+    Summaries merge without the log: first to hours, then each hour into the periods it belongs to.
+    At a precision of 14 the standard error is 0.8 per cent.
+    """
+    hourly = sketches.groupBy(floor_time("batch_start", 3600).alias("at")).agg(F.hll_union_agg("clients").alias("clients"))
+    ages = F.sequence(F.lit(0), F.lit(max(hours) - 1))
+    spread = hourly.select(F.explode(ages).alias("age"), "at", "clients").select(
+        F.timestamp_seconds(F.unix_seconds("at") + F.col("age") * 3600).alias("hour"), "age", "clients")
+    short, long = (F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("clients")))).cast("double") for n in hours)
+    return spread.join(hourly.select(F.col("at").alias("hour")), "hour", "left_semi").groupBy("hour").agg(
+        short.alias("clients_24h"), long.alias("clients_7d"))

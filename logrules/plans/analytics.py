@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logrules.operators import behaviour, sessions, sketches
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
-from logrules.session import table_path
+from logrules.session import new_run_dir, table_path
+from logrules.sources.versions import written
 
 
 # Browsers name their rendering engine in the user agent; crawlers, probes and scripts do not.
@@ -44,6 +45,18 @@ def bot_classifier(spark: SparkSession, tables_dir: str, browser_mark: str = BRO
     return behaviour.bot_scores(valid_rows(spark, tables_dir), labels, browser_mark)
 
 
+def bot_score_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bot scores tested on audited clients kept out of training, threshold by threshold."""
+    read = lambda name: spark.read.parquet(table_path(tables_dir, name))
+    return behaviour.score_thresholds(bot_classifier(spark, tables_dir), read("client_audits"), read("client_reviews"))
+
+
+def rolling_active_clients(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Distinct clients of the last day and week for every hour, from summaries stored in ``target`` per 20 seconds."""
+    stored = written(sketches.client_sketches(valid_rows(spark, tables_dir)), target or new_run_dir(spark, "client_sketches"))
+    return sketches.rolling_active_clients(stored)
+
+
 def client_clusters(spark: SparkSession, tables_dir: str, k: int = 6, browser_mark: str = BROWSER_MARK) -> DataFrame:
     """Clients grouped by request behaviour."""
     return behaviour.client_clusters(valid_rows(spark, tables_dir), browser_mark, k)

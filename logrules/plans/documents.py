@@ -1,16 +1,20 @@
-"""Search documents for the parsed log and for any keyed table, and the CSV round trip."""
+"""What leaves the library: search documents, index changes, the CSV round trip and the log for analysts."""
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logrules.operators import documents
+from logrules.operators import documents, release, state
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
-from logrules.schema import LINE_FIELDS, RECORD
+from logrules.plans.state import STATE_UPSERT_SQL, UNPACK_STATE_SQL, readable_state
+from logrules.schema import LINE_FIELDS, PAYLOAD_FIELDS, RECORD
 from logrules.session import new_run_dir, table_path
 from logrules.sources import csv_io
+from logrules.sources.state_store import stored_records
 from logrules.sources.versions import written
 
 # Person documents: search field -> column of the contacts table.
@@ -57,6 +61,36 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, target, RECORD)
 
 
+def index_sync(spark: SparkSession, tables_dir: str, as_of: dt.datetime = state.DEFAULT_KV_AS_OF,
+               client_factory: Callable[[], documents.IndexClient] | None = None) -> DataFrame:
+    """What brings an index of all stored records in line with the clients' latest records.
+
+    Given a client, the changes are sent to it and committed once.
+    """
+    wanted = state.upsert(stored_records(spark, tables_dir, as_of), valid_rows(spark, tables_dir))
+    changes = written(documents.index_changes(readable_state(spark, tables_dir), wanted, PAYLOAD_FIELDS), new_run_dir(spark, "index_sync"))
+    if client_factory is not None:
+        documents.apply_changes(changes, client_factory)
+    return changes
+
+
+def shareable_log(spark: SparkSession, tables_dir: str, secret: str | None = None, min_clients: int = 5) -> DataFrame:
+    """The log for analysts. Without a ``secret``, pseudonyms can't be linked to those of another release."""
+    return release.shareable_log(valid_rows(spark, tables_dir), secret or secrets.token_hex(32), min_clients)
+
+
+# The latest records at 8 March, next to the index with every readable stored record.
+INDEX_SYNC_SQL = "WITH wanted AS (" + STATE_UPSERT_SQL.replace("2026-03-01 00:00:00+00", "2026-03-08 00:00:00+00") + "), " \
+    + UNPACK_STATE_SQL.strip()[len("WITH"):].replace("FROM classified WHERE reason IS NULL", """FROM classified WHERE reason IS NULL
+)
+SELECT coalesce(w.id, i.id) AS id, CASE WHEN i.id IS NULL THEN 'add' WHEN w.id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       w.date, w.requestType, w.requestPage, w.httpProtocolVersion, w.responseCode, w.responseSize, w.userAgent
+FROM wanted w FULL JOIN indexed i ON w.id = i.id
+WHERE i.id IS NULL OR w.id IS NULL
+   OR (w.date, w.requestType, w.requestPage, w.httpProtocolVersion, w.responseCode, w.responseSize, w.userAgent)
+      IS DISTINCT FROM (i.date, i.requestType, i.requestPage, i.httpProtocolVersion, i.responseCode, i.responseSize, i.userAgent)
+""").replace("\nSELECT key AS id", ",\nindexed AS (SELECT key AS id")
+
 INDEX_UPSERT_SQL = ACCESS_LOG_VALID_ROWS_SQL + """
 SELECT id, date, requestType, requestPage, httpProtocolVersion, responseCode, responseSize, userAgent,
        partition, "offset"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrules.operators import asof, incidents
+from logrules.operators import alerts, asof, incidents
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
 from logrules.session import table_path
 
@@ -26,6 +26,21 @@ def broken_links(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
     return incidents.broken_links(valid_rows(spark, tables_dir), gap_seconds)
 
 
+def threshold_rules(spark: SparkSession, tables_dir: str, rules: list[alerts.ThresholdRule] = alerts.DEFAULT_RULES) -> DataFrame:
+    """Alerts by rules given as data: too many responses of one status for one client, page or user agent."""
+    return alerts.threshold_alerts(valid_rows(spark, tables_dir), rules)
+
+
+THRESHOLD_RULES_SQL = ACCESS_LOG_VALID_ROWS_SQL + """
+, hits AS (
+  SELECT 'client_404' AS rule, id AS value, time_bucket(INTERVAL 60 MINUTE, timestamp) AS window_start, 5 AS least, id
+  FROM valid WHERE responseCode = 404
+  UNION ALL SELECT 'page_503', requestPage, time_bucket(INTERVAL 10 MINUTE, timestamp), 3, id FROM valid WHERE responseCode = 503
+  UNION ALL SELECT 'agent_404', userAgent, time_bucket(INTERVAL 60 MINUTE, timestamp), 10, id FROM valid WHERE responseCode = 404)
+SELECT rule, value, window_start, count(*)::BIGINT AS requests, count(DISTINCT id)::BIGINT AS clients
+FROM hits GROUP BY rule, value, window_start, least HAVING count(*) >= least
+"""
+
 REQUESTS_WHILE_BLOCKED_SQL = ACCESS_LOG_VALID_ROWS_SQL + """
 , w AS (
   SELECT * FROM (

@@ -73,9 +73,8 @@ def running_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "running_client_counts")
     _drain(jobs.start_running_client_counts(message_stream(spark, tables_dir), f"{run}/state", f"{run}/updates",
                                             f"{run}/ledger", f"{run}/checkpoint", trigger=DRAIN))
-    versions = VersionedTable(spark, f"{run}/state")
-    return versions.read(versions.latest()).select(
-        "id", "requests", "count_404", "count_503", "first_seen", "last_seen")
+    counts = jobs.client_counts_table(spark, f"{run}/state")
+    return counts.read(counts.latest())
 
 
 def status_counts_event_time(spark: SparkSession, tables_dir: str, window: str = "1 minute",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,11 +64,21 @@ def start_topic_ingest(stream: DataFrame, out: str, ledger_root: str, checkpoint
     return _start(stream, run, checkpoint, trigger)
 
 
+# What the archive writes for characters that would end or blur a text line; backslashes go first.
+ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def archive_lines(lines: DataFrame, root: str, batch_id: int, seconds: int = BATCH_SECONDS) -> None:
     """Append raw lines as text, one folder per time batch and one sub-folder per micro-batch.
 
-    Each text line is ``partition<TAB>offset<TAB>raw line``, with a line feed in the raw line
-    written as ``\\n`` and a backslash as ``\\s``. Dynamic partition
+    Each text line is ``partition<TAB>offset<TAB>raw line``, with line feeds, carriage returns and
+    backslashes in the raw line written as ``\\n``, ``\\r`` and ``\\s``. Dynamic partition
     overwrite replaces only the folders this micro-batch writes, so earlier
     micro-batches' files stay and a replay does not duplicate lines.
     """
@@ -77,7 +87,7 @@ def archive_lines(lines: DataFrame, root: str, batch_id: int, seconds: int = BAT
         F.unix_seconds(floor_time("timestamp", seconds)).alias("batch"),
         F.lit(int(batch_id)).alias("mb"),
         F.concat_ws("\t", F.col("partition").cast("string"), F.col("offset").cast("string"),
-                    F.replace(F.replace(F.col("line"), F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")))
+                    _replaced(F.col("line"), ESCAPES))
         .alias("value"))
     # Range-partition along (batch, position): small batches share a task, so a folder gets
     # about one file, while a large batch is split over several tasks instead of one writer.
@@ -109,8 +119,7 @@ def read_archive(spark, root: str) -> DataFrame:
     return raw.select(F.timestamp_seconds(F.col("batch")).alias("batch_start"),
                       F.get(parts, 0).cast("int").alias("partition"),
                       F.get(parts, 1).cast("long").alias("offset"),
-                      F.replace(F.replace(F.get(parts, 2), F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
-                      .alias("line"))
+                      _replaced(F.get(parts, 2), [(b, a) for a, b in reversed(ESCAPES)]).alias("line"))
 
 
 def start_raw_archive(stream: DataFrame, archive_root: str, ledger_root: str, checkpoint: str,
@@ -149,42 +158,40 @@ def start_running_client_counts(stream: DataFrame, state_root: str, updates: str
     """Keep per-client request, 404 and 503 counts and first/last times across the stream.
 
     Version ``n + 1`` of the counts is version ``n`` merged with micro-batch
-    ``n``'s partial counts; a replay rebuilds ``n + 1`` from ``n``. Updated rows
-    are also written per micro-batch.
+    ``n``'s partial counts, in the buckets of its clients only; a replay rebuilds
+    ``n + 1`` from ``n``. Updated rows are also written per micro-batch.
     """
-
     ledger = MessageLedger(stream.sparkSession, ledger_root)
+    counts = client_counts_table(stream.sparkSession, state_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
         fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
         valid, _ = parse_stream_lines(_lines(fresh, ACCESS_LOG_TOPIC))
         partial = valid.groupBy("id").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("responseCode") == 404).alias("count_404"),
             F.count_if(F.col("responseCode") == 503).alias("count_503"),
-            F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-        versions = VersionedTable(spark, state_root)
-        prev_v = versions.latest(before=batch_id + 1)
-        if prev_v is None:
-            merged = partial
-        else:
-            prev = versions.read(prev_v)
-            p, q = prev.alias("p"), partial.alias("q")
-            merged = p.join(q, "id", "full_outer").select(
-                "id",
-                *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"q.{c}"), F.lit(0))).alias(c)
-                  for c in ["requests", "count_404", "count_503"]],
-                F.least("p.first_seen", "q.first_seen").alias("first_seen"),
-                F.greatest("p.last_seen", "q.last_seen").alias("last_seen"))
-        versions.write(merged, batch_id + 1)
-        new = versions.read(batch_id + 1)
-        write_batch(new.join(partial.select("id"), "id", "left_semi"), updates, batch_id)
+            F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).persist()
+        base, touched = counts.latest(before=batch_id + 1), counts.touched(partial)
+        before = partial.where("false") if base is None else counts.read(base, touched)
+        merged = before.unionByName(partial).groupBy("id").agg(
+            *[F.sum(c).alias(c) for c in ["requests", "count_404", "count_503"]],
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        counts.write(merged, batch_id + 1, touched, base)
+        write_batch(counts.read(batch_id + 1, touched).join(partial.select("id"), "id", "left_semi"), updates, batch_id)
+        counts.drop_before(batch_id)
+        partial.unpersist()
         fresh.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
 
 
+def client_counts_table(spark, root: str) -> BucketedTable:
+    """The running counts per client."""
+    return BucketedTable(spark, root, "id string, requests long, count_404 long, count_503 long, "
+                                      "first_seen timestamp, last_seen timestamp")
+
+
 def event_time_status_counts(stream: DataFrame, window: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:
     """Streaming counts per one-minute window of log time and status code.
 
@@ -454,10 +461,25 @@ def last_per_batch(emitted: DataFrame) -> DataFrame:
     return emitted.groupBy("batch_start", "id").agg(last).select("batch_start", "id", "last.*")
 
 
+_BATCH_OUTPUTS = {
+    "batches": "batch_start timestamp, batch_id long",
+    "reports": "batch_start timestamp, rule string, partition int, offset long, id string, userAgent string, value long, batch_id long",
+    "index": "batch_start timestamp, id string, timestamp timestamp, partition int, offset long, date string, requestType string, "
+             "requestPage string, httpProtocolVersion string, responseCode int, responseSize int, userAgent string, batch_id long",
+}
+
+
+def _output(spark, root: str, name: str) -> DataFrame:
+    """An output of the per-batch main job; empty if no micro-batch had a valid record."""
+    fs, folder = _fs(spark, f"{root}/{name}")
+    schema = _BATCH_OUTPUTS[name]
+    return spark.read.schema(schema).parquet(f"{root}/{name}") if fs.exists(folder) else spark.createDataFrame([], schema)
+
+
 def _current(spark, root: str, output: str) -> DataFrame:
     """An output of the per-batch main job without the rows of batches that were folded again later."""
-    newest = spark.read.parquet(f"{root}/batches").groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
-    return spark.read.parquet(f"{root}/{output}").join(newest, ["batch_start", "batch_id"], "left_semi")
+    newest = _output(spark, root, "batches").groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return _output(spark, root, output).join(newest, ["batch_start", "batch_id"], "left_semi")
 
 
 def current_reports(spark, root: str) -> DataFrame:

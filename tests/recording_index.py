@@ -19,6 +19,9 @@ class RecordingIndex:
         with open(os.path.join(self.folder, f"add-{uuid.uuid4().hex}.json"), "w") as f:
             json.dump([time.time_ns(), documents], f)
 
+    def delete(self, ids):
+        self.add([{"id": i, "deleted": True} for i in ids])
+
     def commit(self):
         open(os.path.join(self.folder, f"commit-{uuid.uuid4().hex}"), "w").close()
 
@@ -37,7 +40,8 @@ class RecordingIndex:
             if name.startswith("add-"):
                 with open(os.path.join(self.folder, name)) as f:
                     found.append(json.load(f))
-        return {doc["id"]: doc for _, documents in sorted(found, key=lambda r: r[0]) for doc in documents}
+        docs = {doc["id"]: doc for _, documents in sorted(found, key=lambda r: r[0]) for doc in documents}
+        return {i: doc for i, doc in docs.items() if "deleted" not in doc}
 
     def commits(self):
         return sum(1 for n in os.listdir(self.folder) if n.startswith("commit-"))

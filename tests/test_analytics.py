@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logrules.operators import behaviour
 from logrules.plans import analytics
 from logrules.plans.ingest import valid_rows
 from tests.helpers import assert_same_rows, duck, tables_dir
@@ -105,3 +106,32 @@ def test_bot_classifier_held_out(spark, tables):
     assert len(joined) >= 20
     assert not joined["reviewed"].any()
     assert _auc(joined["p_bot"], joined["label"] == "bot") >= 0.75
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_rolling_active_clients_within_five_per_cent(spark, tables):
+    seen = {}
+    for r in valid_rows(spark, tables_dir(tables)).select("id", "timestamp").collect():
+        seen.setdefault(r.timestamp.replace(minute=0, second=0, microsecond=0), set()).add(r.id)
+    within = lambda hour, n: len(set().union(*(ids for h, ids in seen.items() if 0 <= (hour - h).total_seconds() < n * 3600)))
+    found = analytics.rolling_active_clients(spark, tables_dir(tables)).collect()
+    assert {r.hour for r in found} == set(seen) and len(found) == len(seen)
+    for r in found:
+        assert r.clients_24h == pytest.approx(within(r.hour, 24), rel=0.05)
+        assert r.clients_7d == pytest.approx(within(r.hour, 168), rel=0.05)
+
+
+def test_thresholds_count_audited_clients_without_a_review(spark):
+    scores = spark.createDataFrame([(str(i), i / 10) for i in range(11)], "id string, p_bot double")
+    audits = spark.createDataFrame([(str(i), "bot" if i > 5 else "human") for i in range(2, 12)], "ip string, label string")
+    reviews = spark.createDataFrame([("9", "bot")], "ip string, label string")
+    found = {r.threshold: tuple(r)[1:] for r in behaviour.score_thresholds(scores, audits, reviews).collect()}
+    assert found[50] == (8, 4, 5, 4, 0.8, 1.0) and found[90] == (8, 4, 1, 1, 1.0, 0.25) and len(found) == 9
+    nobody = behaviour.score_thresholds(scores.where("false"), audits, reviews).collect()
+    assert len(nobody) == 9 and all(tuple(r)[1:] == (0, 0, 0, 0, None, None) for r in nobody)
+
+
+def test_learning_copes_without_reviews_and_without_a_log(spark):
+    records, labels = valid_rows(spark, tables_dir("sf0.001")), spark.createDataFrame([], "ip string, label string")
+    assert {(r.p_bot, r.reviewed) for r in behaviour.bot_scores(records, labels, "Render/").collect()} == {(0.5, False)}
+    assert behaviour.client_clusters(records.where("false"), "Render/").count() == 0

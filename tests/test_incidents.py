@@ -13,6 +13,7 @@ CASES = [
     (incidents.requests_while_blocked, incidents.REQUESTS_WHILE_BLOCKED_SQL),
     (incidents.outages, incidents.OUTAGES_SQL),
     (incidents.broken_links, incidents.BROKEN_LINKS_SQL),
+    (incidents.threshold_rules, incidents.THRESHOLD_RULES_SQL),
 ]
 
 

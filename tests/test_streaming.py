@@ -96,11 +96,11 @@ def test_streams_survive_cuts_and_restart(spark, tmp_path):
     drain()
 
     records = valid_rows(spark, folder)
-    counts = VersionedTable(spark, f"{run}/counts")
-    assert len(counts.versions()) >= 4
-    got = counts.read(counts.latest()).select("id", "requests", "count_404", "count_503").toPandas()
-    expected = traffic.client_error_summary(spark, folder).toPandas()
-    assert_same_rows(got, expected)
+    counts = jobs.client_counts_table(spark, f"{run}/counts")
+    assert counts.latest() == 4
+    seen = records.groupBy("id").agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    expected = traffic.client_error_summary(spark, folder).join(seen, "id").toPandas()
+    assert_same_rows(counts.read(counts.latest()).toPandas(), expected)
     alerts = spark.read.parquet(f"{run}/alerts").select("partition", "offset").toPandas()
     assert_same_rows(alerts, records.where("responseCode = 404").select("partition", "offset").toPandas())
     assert_same_rows(jobs.current_state(spark, f"{run}/main").toPandas(), reconcile.final_state_by_key(records, seed).toPandas())
@@ -366,7 +366,7 @@ def test_message_log_may_be_a_folder_of_files(spark, tmp_path):
 
 def test_archive_keeps_line_feeds_tabs_and_backslashes(spark, tmp_path):
     # Made-up lines with the characters the archive's own format uses.
-    lines = ["a\nb", "a\\nb", "tab\there", "back\\slash\\", "\\s\\\n", ""]
+    lines = ["a\nb", "a\\nb", "tab\there", "back\\slash\\", "\\s\\\n", "", "a\rb\r\n", "\\r"]
     rows = [(0, i, dt.datetime(2026, 3, 1), line) for i, line in enumerate(lines)]
     jobs.archive_lines(spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, line string"),
                        str(tmp_path / "archive"), 0)
