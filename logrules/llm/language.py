@@ -102,8 +102,8 @@ class LanguageScorer:
         self.table = Substrings(list(pieces))
         # The last row stands for no piece.
         self.prob = np.array([*pieces.values(), (0.0,) * len(langs)]).reshape(len(pieces) + 1, len(langs))
-        self.cores = WordMemo(self._forward, 500_000)
-        self.memo = WordMemo(self._words, 800_000)
+        self.cores = WordMemo(self._forward, 300_000)
+        self.memo = WordMemo(self._words, 500_000)
 
     def __reduce__(self):
         return LanguageScorer, (self.langs, self.pieces)

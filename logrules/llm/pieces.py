@@ -57,7 +57,7 @@ class PieceModel:
         self.table = Substrings(list(self.scores))
         self.score_of, self.id_of = (np.array(x) for x in zip(*self.scores.values()))
         self.parts = WordMemo(self._parts, 350_000)
-        self.memo = WordMemo(self._units, 700_000)
+        self.memo = WordMemo(self._units, 500_000)
 
     def segments(self, chars: str) -> Iterator[int]:
         """Ids of the likeliest cut of ``chars``, given out as soon as they are final.
