@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logrules.schema import PAYLOAD_FIELDS
 from logrules.session import new_run_dir

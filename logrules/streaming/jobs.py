@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logrules.functions import floor_time, micros, parse_log_date
 from logrules.operators import reconcile, reports
-from logrules.operators.documents import IndexClient, publish
+from logrules.operators.documents import IndexClient, apply_changes, publish
 from logrules.operators.parse import parse_stream_lines
 from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
 from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, RECORD_COLUMNS, SITE_PAGES_TOPIC
@@ -396,8 +396,8 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
     emit none. Reports and index rows of a batch that is refolded later are
     superseded: read them with :func:`current_reports` and :func:`current_index`.
 
-    A live index gets one document per client, equal to its state. A document
-    stays there even if a late message leaves its client without any emitted record.
+    A live index gets one document per client, equal to its state, and loses it if a
+    late message leaves the client without any emitted record.
     """
     from logrules.operators.batch_state import SEED_BUCKET, _full_seed, batch_scope_state
 
@@ -446,10 +446,13 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
         write_batch(reports.rule_report_by_batch(emitted, judged), f"{root}/reports", batch_id)
         write_batch(last_per_batch(emitted), f"{root}/index", batch_id)
         if client_factory is not None:
-            # Clients that the refolded batches emit now, or did before they were refolded.
-            sent = s.read.parquet(f"{root}/index").where(F.col("batch_id").between(base_version, batch_id))
-            publish(versions.read(batch_id + 1).join(sent.select("id").distinct(), "id", "left_semi")
-                    .select(*LINE_FIELDS), client_factory)
+            # Clients that the refolded batches emit now, or did before they were refolded. Those that
+            # no batch emits any more leave the index.
+            sent = s.read.parquet(f"{root}/index").where(F.col("batch_id").between(base_version, batch_id)).select("id").distinct()
+            emits = _current(s, root, "index").select("id").distinct()
+            kept = versions.read(batch_id + 1).join(sent.join(emits, "id", "left_semi"), "id", "left_semi")
+            gone = sent.join(emits, "id", "left_anti").withColumn("action", F.lit("delete"))
+            apply_changes(kept.select(*LINE_FIELDS, F.lit("update").alias("action")).unionByName(gone, allowMissingColumns=True), client_factory)
         emitted.unpersist()
 
     return _start(stream, run, checkpoint, trigger)

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from logrules.operators import reconcile
 from logrules.plans import reconcile as plans

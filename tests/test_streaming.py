@@ -246,7 +246,7 @@ def test_reports_and_index_stay_exact_when_batches_are_folded_again(spark, tmp_p
     found = jobs.current_index(spark, run).collect()
     assert {tuple(r) for r in found} == {(i, *state[i], b) for i, b in written.items()} and len(found) == len(written)
     live = index.contents()
-    assert {i: live[i] for i in written} == {i: dict(zip(PAYLOAD_ID, (i, *state[i]))) for i in written}
+    assert live == {i: dict(zip(PAYLOAD_ID, (i, *state[i]))) for i in written}
     assert index.commits() == 2
 
 
