@@ -1,13 +1,35 @@
-"""Jobs that look for trouble in the log: requests past a block, outages and broken links."""
+"""Jobs that look for trouble in the log: scanners, requests past a block, outages and broken links."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrules.operators import alerts, asof, incidents
+from logrules.operators import alerts, asof, blocking, incidents
+from logrules.operators.state import KeyValueClient, write_pairs
 from logrules.plans.ingest import ACCESS_LOG_VALID_ROWS_SQL, valid_rows
-from logrules.session import table_path
+from logrules.session import new_run_dir, table_path
+from logrules.sources.versions import written
+
+
+def block_scanners(spark: SparkSession, tables_dir: str, pages: int = 5, window_seconds: int = 86_400,
+                   lifetime_seconds: int = 86_400, target: str | None = None,
+                   client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """Clients to block for probing missing pages, and when.
+
+    The blocks go to ``<target>/blocks`` and, as key-value pairs that expire, to ``<target>/pairs``;
+    with a client factory the pairs are set in its key-value store too.
+    """
+    target = target or new_run_dir(spark, "block_scanners")
+    misses = valid_rows(spark, tables_dir, keep=F.col("responseCode") == 404)
+    blocks = written(blocking.block_scanners(misses, valid_rows(spark, tables_dir), pages, window_seconds, lifetime_seconds),
+                     f"{target}/blocks")
+    pairs = written(blocking.block_pairs(blocks), f"{target}/pairs")
+    if client_factory:
+        write_pairs(pairs, client_factory)
+    return blocks
 
 
 def requests_while_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,25 +11,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from logrules.schema import PAYLOAD_FIELDS
+from logrules.operators.state import DEFAULT_KV_AS_OF
+from logrules.schema import ENVELOPE, PAYLOAD_FIELDS
 from logrules.session import new_run_dir
 from logrules.sources.state_store import DEFAULT_AS_OF, stored_records
 from logrules.sources.versions import VersionedTable, _fs
-from logrules.streaming import client_versions, jobs
+from logrules.streaming import client_versions, expiries, jobs
 from logrules.streaming.source import file_message_stream
 
 DRAIN = {"availableNow": True}
 MESSAGE_FILE = "log_messages.parquet"
 
 
-def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message-log table, one file or a folder of files, read as a stream of envelopes."""
-    path = f"{tables_dir.rstrip('/')}/{MESSAGE_FILE}"
+def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                   file: str = MESSAGE_FILE, schema: StructType | str = ENVELOPE) -> DataFrame:
+    """The message-log table or another one, a file or a folder of files, read as a stream."""
+    path = f"{tables_dir.rstrip('/')}/{file}"
     fs, location = _fs(spark, path)
     if fs.getFileStatus(location).isDirectory():
-        return file_message_stream(spark, path, "*.parquet", max_files_per_trigger)
-    return file_message_stream(spark, tables_dir, MESSAGE_FILE, max_files_per_trigger)
+        return file_message_stream(spark, path, "*.parquet", max_files_per_trigger, schema)
+    return file_message_stream(spark, tables_dir, file, max_files_per_trigger, schema)
 
 
 def _drain(query) -> None:
@@ -112,6 +115,26 @@ def stream_state(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFA
     return client_versions.client_versions(spark, f"{run}/versions", stored_records(spark, tables_dir, as_of))
 
 
+def key_expiries(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_KV_AS_OF,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each key-value pair whose lifetime ran out not after ``as_of``, found while the writes stream in."""
+    run = new_run_dir(spark, "key_expiries")
+    writes = message_stream(spark, tables_dir, max_files_per_trigger, "kv_writes.parquet", expiries.WRITES)
+    _drain(expiries.start_key_expiries(writes, f"{run}/expiries", f"{run}/checkpoint", trigger=DRAIN))
+    expiries.close_expiries(spark, f"{run}/expiries", as_of)
+    return expiries.reported_expiries(spark, f"{run}/expiries")
+
+
+KEY_EXPIRIES_SQL = """
+WITH w AS (
+  SELECT *, written_at + to_seconds(ttl_seconds) AS expired_at,
+         lead(written_at) OVER (PARTITION BY key ORDER BY written_at, write_id) AS next_at
+  FROM kv_writes WHERE ttl_seconds IS NULL OR ttl_seconds > 0)
+SELECT write_id, key, value, written_at, expired_at FROM w
+WHERE value IS NOT NULL AND expired_at <= TIMESTAMPTZ '2026-03-08 00:00:00+00' AND (next_at IS NULL OR next_at > expired_at)
+"""
+
+
 def _run_by_batch(spark: SparkSession, tables_dir: str, name: str, as_of: dt.datetime,
                   max_files_per_trigger: int | None, archive: bool = True) -> str:
     """Drain the per-batch main job; returns the folder that holds its outputs."""

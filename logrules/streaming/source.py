@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logrules.schema import ENVELOPE
 
 
 def file_message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Envelopes from Parquet files arriving in ``folder`` (files matching ``pattern``)."""
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", pattern)
+                        max_files_per_trigger: int | None = None, schema: StructType | str = ENVELOPE) -> DataFrame:
+    """Envelopes, or rows of another ``schema``, from Parquet files arriving in ``folder`` (files matching ``pattern``)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
