@@ -26,7 +26,6 @@ from logrules.llm.files import located, own_file
 from logrules.llm.words import WORD, WordMemo, portions, settled
 
 BLOCK_IDS = 65_536
-_MARKS = ".,;:!?"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -48,30 +47,24 @@ def unpack(data: bytes, n: int, bits: int) -> np.ndarray:
 class WordTokenizer:
     """A tokenizer that drops white space, applied to each distinct word once.
 
-    White space always ends a token, and so does the step from a letter or digit to a full stop or
-    another of ``.,;:!?``; what lies between is encoded by the tokenizers library and remembered.
+    White space always ends a token, so a text's ids are those of its words in a row.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.encode("a b", add_special_tokens=False).ids != self._plain(["a", "b"]):
+            raise ValueError(f"{path} keeps white space in its tokens; words can't be encoded apart")
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.parts = WordMemo(self._encode, 500_000)
-        self.words = WordMemo(self._split, 1_000_000)
-
-    def _encode(self, parts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
-
-    def _split(self, words: list[str]) -> list[bytes]:
-        cut = []
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isascii() and core.isalpha():
-                cut.append([core.lower(), word[len(core):]])
-            else:
-                cut.append([core, word[len(core):]] if core[-1:].isalpha() else [word])
-        return self.parts.joined(cut)
+        self.words = WordMemo(self._encode, 1_000_000)
+
+    def _plain(self, words: list[str]) -> list[int]:
+        return [i for word in words for i in self.tokenizer.encode(word, add_special_tokens=False).ids]
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            ids = found.ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, four bytes each."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 from types import SimpleNamespace
 
@@ -105,17 +106,27 @@ def test_quality_counts_match_plain_python(docs):
 
 
 def test_token_files_hold_what_the_library_encodes(spark, docs, tmp_path):
-    files = token_files.write_token_files(docs, str(tmp_path), tokenizer_file(WORDS))
+    # Made-up texts with capitals, signs inside and around words, joined accents and the vocabulary's own marks.
+    odd = ["Don't STOP,now! (it's 3.14%)...", "e\u0301te\u0301 \u0130x a\u00a0b\u2003c", "x<|endoftext|>y <|startoftext|>", "日本語 text\x1fhere"]
+    rows = [(500 + n, text, None, None, 0, "k") for n, text in enumerate(odd)]
+    texts = docs.unionByName(spark.createDataFrame(rows, SCHEMA))
+    files = token_files.write_token_files(texts, str(tmp_path), tokenizer_file(WORDS))
     library, want, start = Tokenizer.from_file(tokenizer_file(WORDS)), Counter(), 0
-    for r in docs.collect():
-        want[r.doc_id, len(library.encode(r.text or "", add_special_tokens=False).ids) + 1] += 1
+    for r in texts.collect():
+        ids = [*library.encode(r.text or "", add_special_tokens=False).ids, 1]
+        want[r.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())] += 1
     found = token_files.read_token_files(files).orderBy("start").collect()
-    assert Counter((r.doc_id, r.n_tokens) for r in found) == want
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == want
     for r in found:
         assert r.start == start
         start += r.n_tokens
 
 
+def test_vocabulary_with_white_space_in_tokens_is_refused():
+    with pytest.raises(ValueError, match="white space"):
+        token_files.WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint64).astype(np.uint32)
