@@ -36,11 +36,10 @@ def approx_top_pages(records: DataFrame, share: float = 0.01, tracked: int = 65_
     """
     candidates = math.ceil(2 / share)  # at most 1 / share pages can have it
     tracked = max(tracked, 100 * candidates)
-    total = records.select(F.count(F.lit(1))).scalar()
-    top = records.agg(F.expr(f"approx_top_k(requestPage, {int(candidates)}, {int(tracked)})").alias("top"))
-    pages = top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("requestPage"), F.col("t.count").cast("double").alias("approx_requests"))
-    return pages.where(F.col("approx_requests") >= F.lit(share * 0.95) * total)
+    top = records.agg(F.expr(f"approx_top_k(requestPage, {int(candidates)}, {int(tracked)})").alias("top"),
+                      F.count(F.lit(1)).alias("total"))
+    pages = top.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share * 0.95) * F.col("total"))
+    return pages.select(F.col("t.item").alias("requestPage"), F.col("t.count").cast("double").alias("approx_requests"))
 
 
 def client_sketches(records: DataFrame, seconds: int = BATCH_SECONDS, precision: int = 14) -> DataFrame:

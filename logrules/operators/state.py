@@ -37,27 +37,19 @@ def stale_keys(stored: DataFrame, records: DataFrame) -> DataFrame:
     return stored.join(incoming_ids(records), "id", "left_anti").select("id", "written_at")
 
 
-def last_per_id(records: DataFrame) -> DataFrame:
-    """The last record of each id in message order: id, seven fields, partition, offset."""
-    latest = F.max(F.struct(micros("timestamp").alias("_t"), F.col("partition").alias("_p"),
-                            F.col("offset").alias("_o"), *[F.col(c) for c in PAYLOAD_FIELDS]))
-    best = records.groupBy("id").agg(latest.alias("r"))
-    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in PAYLOAD_FIELDS],
-                       F.col("r._p").alias("partition"), F.col("r._o").alias("offset"))
-
-
 def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Replace or add each id's record with its last incoming record.
 
     Result: id, seven fields, source (``stored`` or ``incoming``), partition
     and offset of the replacing record. Applying the same records again gives
-    the same result.
+    the same result. A stored record has no time here, so any incoming one of
+    its id comes after it: one aggregation over both finds the last.
     """
-    latest = last_per_id(records).withColumn("source", F.lit("incoming"))
-    kept = (stored.join(latest.select("id"), "id", "left_anti")
-            .select("id", *PAYLOAD_FIELDS, F.lit("stored").alias("source"),
-                    F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset")))
-    return kept.unionByName(latest.select("id", *PAYLOAD_FIELDS, "source", "partition", "offset"))
+    place = [F.col("partition"), F.col("offset")]
+    both = records.select("id", micros("timestamp").alias("_t"), *place, F.lit("incoming").alias("source"), *PAYLOAD_FIELDS) \
+        .unionByName(stored.select("id", F.lit("stored").alias("source"), *PAYLOAD_FIELDS), allowMissingColumns=True)
+    last = both.groupBy("id").agg(F.max(F.struct("_t", *place, "source", *PAYLOAD_FIELDS)).alias("r"))
+    return last.select("id", *[f"r.{c}" for c in [*PAYLOAD_FIELDS, "source", "partition", "offset"]])
 
 
 def valid_kv_writes(writes: DataFrame) -> DataFrame:

@@ -32,11 +32,11 @@ def client_error_summary(records: DataFrame) -> DataFrame:
 def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
     """The k most active clients with their share of all requests.
 
-    The total is a scalar subquery computed once, so no join or single
-    partition window is needed to attach it.
+    The total is a scalar subquery over the counts per client, whose shuffle
+    Spark reuses, so the records are read once.
     """
-    total = records.select(F.count(F.lit(1))).scalar()
     per_client = records.groupBy("id").agg(F.count(F.lit(1)).alias("requests"))
+    total = per_client.select(F.sum("requests")).scalar()
     top = per_client.orderBy(F.desc("requests"), F.asc("id")).limit(int(k))
     # The ranking window sees at most k rows: the limit has already applied.
     ranked = top.withColumn(
