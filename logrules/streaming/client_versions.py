@@ -24,6 +24,8 @@ _PAYLOAD = ("date string, requestType string, requestPage string, httpProtocolVe
             "responseSize int, userAgent string")
 ROWS = f"id string, at long, partition int, offset long, {_PAYLOAD}"
 _ORDER = ["at", "partition", "offset"]
+_FIELDS = [*_ORDER, *PAYLOAD_FIELDS]
+_SIZE = _FIELDS.index("responseSize")
 
 
 def larger_than_before(rows: pd.DataFrame) -> pd.DataFrame:
@@ -34,21 +36,28 @@ def larger_than_before(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _shrink(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop what can't be a version before the shuffle, so that a busy client sends few rows."""
-    return map(larger_than_before, parts)
+    """Drop what can't be a version before the shuffle, so that a busy client sends few rows; each is packed as JSON."""
+    for part in map(larger_than_before, parts):
+        rows = zip(*(part[c].tolist() for c in _FIELDS))
+        yield pd.DataFrame({"id": part["id"], "packed": pd.Series([json.dumps(row) for row in rows], part.index, "object")})
 
 
 def _merge(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a client's new records to its versions; all of them are given out if any changed."""
-    columns = [*_ORDER, *PAYLOAD_FIELDS]
+    """Add a client's new records to its versions; all of them are given out if any changed.
+
+    Most clients have a few rows. One packed column and plain lists take a small part of the time that
+    a data frame of all fields would for each of them.
+    """
     old = json.loads(state.get[0]) if state.exists else []
-    versions = pd.DataFrame(old, columns=columns).assign(id=key[0])
-    for part in parts:
-        versions = larger_than_before(pd.concat([versions, part]) if len(versions) else part)
-    new = versions[columns].astype(object).values.tolist()
+    rows = old + [json.loads(row) for part in parts for row in part["packed"]]
+    new = []
+    for row in sorted(rows, key=lambda row: row[:len(_ORDER)]):
+        if not new or row[_SIZE] > new[-1][_SIZE]:
+            new.append(row)
     if new != old:
-        state.update((json.dumps(new),))
-        yield versions[["id", *columns]]
+        packed = json.dumps(new)
+        state.update((packed,))
+        yield pd.DataFrame({"id": [key[0]], "packed": [packed]})
 
 
 def start_client_versions(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -56,12 +65,16 @@ def start_client_versions(stream: DataFrame, out: str, checkpoint: str, trigger:
     lines = stream.where(F.col("topic") == ACCESS_LOG_TOPIC).select(
         "partition", "offset", "timestamp", F.col("value").cast("string").alias("line"))
     valid, _ = parse_stream_lines(lines)
+    packed = "id string, packed string"
     changed = valid.select("id", micros("timestamp").alias("at"), "partition", "offset", *PAYLOAD_FIELDS) \
-        .mapInPandas(_shrink, ROWS).groupBy("id").applyInPandasWithState(
-            _merge, ROWS, "versions string", "update", GroupStateTimeout.NoTimeout)
+        .mapInPandas(_shrink, packed).groupBy("id").applyInPandasWithState(
+            _merge, packed, "versions string", "update", GroupStateTimeout.NoTimeout)
+    types = {"at": "long", "partition": "int", "offset": "long", "responseCode": "int", "responseSize": "int"}
 
     def run(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={int(batch_id)}")
+        rows = df.select("id", F.explode(F.from_json("packed", "array<array<string>>")).alias("row"))
+        rows.select("id", *[F.col("row")[i].cast(types.get(c, "string")).alias(c) for i, c in enumerate(_FIELDS)]) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={int(batch_id)}")
 
     return changed.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint) \
         .trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
