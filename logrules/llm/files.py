@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 import posixpath
-import re
 
-from pyarrow import fs
 from pyspark import TaskContext
 
-
-def located(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it. Spark's names for S3 count as ``s3``."""
-    path = re.sub(r"^s3[an]://", "s3://", path)
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+from logrules.sources.storage import located
 
 
 def own_file(folder: str, suffix: str) -> str:

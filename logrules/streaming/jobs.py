@@ -10,8 +10,12 @@ losing or repeating anything.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +26,7 @@ from logrules.operators.documents import IndexClient, apply_changes, publish
 from logrules.operators.parse import parse_stream_lines
 from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
 from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, RECORD_COLUMNS, SITE_PAGES_TOPIC
+from logrules.sources.storage import located
 from logrules.sources.versions import BucketedTable, VersionedTable, _fs
 from logrules.streaming.ledger import MessageLedger
 
@@ -44,10 +49,13 @@ def _start(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def _lines(fresh: DataFrame, topic: str) -> DataFrame:
-    return (fresh.where(F.col("topic") == topic)
-            .select("partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
-                    F.col("value").cast("string").alias("line")))
+def _messages(df: DataFrame, topic: str, *extra: str) -> DataFrame:
+    """The messages of a topic with the columns a job needs, so that admitting them moves no others."""
+    return df.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "value", *extra)
+
+
+def _lines(fresh: DataFrame) -> DataFrame:
+    return fresh.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("line"))
 
 
 def start_topic_ingest(stream: DataFrame, out: str, ledger_root: str, checkpoint: str,
@@ -57,8 +65,8 @@ def start_topic_ingest(stream: DataFrame, out: str, ledger_root: str, checkpoint
     ledger = MessageLedger(stream.sparkSession, ledger_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(df.where(F.col("topic") == topic), batch_id)
-        write_batch(_lines(fresh, topic).drop("key"), out, batch_id)
+        fresh = ledger.admit(_messages(df, topic), batch_id)
+        write_batch(_lines(fresh), out, batch_id)
         fresh.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
@@ -74,27 +82,61 @@ def _replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
     return text
 
 
+# Messages of so many neighbouring broker partitions and offsets share a file of their time batch's folder, so a
+# folder has few files, and a burst is written by several tasks.
+FILE_PARTITIONS, FILE_OFFSETS = 8, 10_000_000
+
+
 def archive_lines(lines: DataFrame, root: str, batch_id: int, seconds: int = BATCH_SECONDS) -> None:
     """Append raw lines as text, one folder per time batch and one sub-folder per micro-batch.
 
     Each text line is ``partition<TAB>offset<TAB>raw line``, with line feeds, carriage returns and
-    backslashes in the raw line written as ``\\n``, ``\\r`` and ``\\s``. Dynamic partition
-    overwrite replaces only the folders this micro-batch writes, so earlier
-    micro-batches' files stay and a replay does not duplicate lines.
+    backslashes in the raw line written as ``\\n``, ``\\r`` and ``\\s``. The messages alone decide which
+    files there are, and a file appears whole under its name: earlier micro-batches' files stay, and a
+    replay replaces its own.
+
+    Tasks write the files themselves. Spark's text writer moves every folder twice on the driver, one
+    after the other, which takes longer than all else when there are a folder for every 20 seconds.
     """
+    file = ["batch", "partitions", "offsets"]
     tagged = lines.where(F.col("line").isNotNull()).select(
-        "partition", "offset",
         F.unix_seconds(floor_time("timestamp", seconds)).alias("batch"),
-        F.lit(int(batch_id)).alias("mb"),
-        F.concat_ws("\t", F.col("partition").cast("string"), F.col("offset").cast("string"),
-                    _replaced(F.col("line"), ESCAPES))
-        .alias("value"))
-    # Range-partition along (batch, position): small batches share a task, so a folder gets
-    # about one file, while a large batch is split over several tasks instead of one writer.
-    n = lines.sparkSession.sparkContext.defaultParallelism
-    ranged = tagged.repartitionByRange(n, "batch", "partition", "offset")
-    (ranged.drop("partition", "offset").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", "\n").partitionBy("batch", "mb").text(root))
+        F.floor(F.col("partition") / F.lit(FILE_PARTITIONS)).alias("partitions"),
+        F.floor(F.col("offset") / F.lit(FILE_OFFSETS)).alias("offsets"), "partition", "offset", "line")
+    text = F.concat_ws("\t", F.col("partition").cast("string"), F.col("offset").cast("string"), _replaced(F.col("line"), ESCAPES))
+    ordered = tagged.repartition(*file).sortWithinPartitions(*file, "partition", "offset").select(*file, text.alias("value"))
+    store, folder = located(root)
+    store.create_dir(folder, recursive=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = located(root)
+        attempt, at, out, hidden, path = TaskContext.get().taskAttemptId(), None, None, "", ""
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                store.move(hidden, path)
+
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            keys = np.column_stack([rows.column(i).to_numpy() for i in range(len(file))])
+            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]])
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), rows.column(len(file)).cast(pa.string())), "\n")
+            for key, text in zip(keys[starts[:-1]].tolist(), texts):
+                if key != at:
+                    finish()
+                    at, name = key, f"part-{key[1]}-{key[2]}.txt"
+                    place = f"{folder}/batch={key[0]}/mb={int(batch_id)}"
+                    store.create_dir(place, recursive=True)
+                    hidden, path = f"{place}/.{name}-{attempt}", f"{place}/{name}"
+                    out = store.open_output_stream(hidden)
+                out.write(text.as_buffer())
+                out.write(b"\n")
+        finish()
+        yield from ()
+
+    ordered.mapInArrow(write, "nothing int").write.format("noop").mode("overwrite").save()
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -129,8 +171,8 @@ def start_raw_archive(stream: DataFrame, archive_root: str, ledger_root: str, ch
     ledger = MessageLedger(stream.sparkSession, ledger_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(df.where(F.col("topic") == topic), batch_id)
-        archive_lines(_lines(fresh, topic), archive_root, batch_id)
+        fresh = ledger.admit(_messages(df, topic), batch_id)
+        archive_lines(_lines(fresh), archive_root, batch_id)
         fresh.unpersist()
 
     return _start(stream, run, checkpoint, trigger)
@@ -143,9 +185,8 @@ def start_alerts(stream: DataFrame, out: str, ledger_root: str, checkpoint: str,
     ledger = MessageLedger(stream.sparkSession, ledger_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(
-            df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
-        valid, _ = parse_stream_lines(_lines(fresh, ACCESS_LOG_TOPIC))
+        fresh = ledger.admit(_messages(df, ACCESS_LOG_TOPIC), batch_id)
+        valid, _ = parse_stream_lines(_lines(fresh))
         alerts = reports.with_status(valid, code).select("partition", "offset", "timestamp", "id", "userAgent")
         write_batch(alerts, out, batch_id)
         fresh.unpersist()
@@ -165,8 +206,8 @@ def start_running_client_counts(stream: DataFrame, state_root: str, updates: str
     counts = client_counts_table(stream.sparkSession, state_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
-        valid, _ = parse_stream_lines(_lines(fresh, ACCESS_LOG_TOPIC))
+        fresh = ledger.admit(_messages(df, ACCESS_LOG_TOPIC), batch_id)
+        valid, _ = parse_stream_lines(_lines(fresh))
         partial = valid.groupBy("id").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("responseCode") == 404).alias("count_404"),
@@ -232,10 +273,9 @@ def start_host_page_index(stream: DataFrame, out: str, ledger_root: str, checkpo
     ledger = MessageLedger(stream.sparkSession, ledger_root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(
-            df.where(F.col("topic") == SITE_PAGES_TOPIC), batch_id)
-        docs = (_lines(fresh, SITE_PAGES_TOPIC).where(F.col("line").isNotNull())
-                .select("partition", "offset", F.col("key").alias("host"), F.col("line").alias("page")))
+        fresh = ledger.admit(_messages(df, SITE_PAGES_TOPIC, "key"), batch_id)
+        docs = (fresh.where(F.col("value").isNotNull())
+                .select("partition", "offset", F.col("key").cast("string").alias("host"), F.col("value").cast("string").alias("page")))
         write_batch(docs, out, batch_id)
         if client_factory is not None:
             publish(docs.select(F.concat_ws("-", "partition", "offset").alias("id"), "host", "page"), client_factory)
@@ -302,8 +342,8 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
             ("timestamp", "timestamp"), ("partition", "int"), ("offset", "long"), ("added", "long"))]), 0)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
-        lines = _lines(fresh, ACCESS_LOG_TOPIC)
+        fresh = ledger.admit(_messages(df, ACCESS_LOG_TOPIC), batch_id)
+        lines = _lines(fresh)
         if archive:
             archive_lines(lines, f"{root}/archive", batch_id)
         valid, rejects = parse_stream_lines(lines)
@@ -413,8 +453,8 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
 
     def run(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        fresh = ledger.admit(df.where(F.col("topic") == ACCESS_LOG_TOPIC), batch_id)
-        lines = _lines(fresh, ACCESS_LOG_TOPIC)
+        fresh = ledger.admit(_messages(df, ACCESS_LOG_TOPIC), batch_id)
+        lines = _lines(fresh)
         if archive:
             archive_lines(lines, f"{root}/archive", batch_id)
         valid, rejects = parse_stream_lines(lines)

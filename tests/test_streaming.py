@@ -372,3 +372,17 @@ def test_archive_keeps_line_feeds_tabs_and_backslashes(spark, tmp_path):
                        str(tmp_path / "archive"), 0)
     found = jobs.read_archive(spark, str(tmp_path / "archive")).orderBy("offset").collect()
     assert [r.line for r in found] == lines
+
+
+def test_archive_replay_writes_the_same_files(spark, tmp_path):
+    # Made-up lines of two time batches and two groups of broker partitions.
+    rows = [(p, i, dt.datetime(2026, 3, 1, 0, 0, i), f"line {i}") for p in (0, 9) for i in range(40)]
+    lines = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, line string")
+    root = str(tmp_path / "archive")
+    files = lambda: {os.path.join(os.path.relpath(d, root), n) for d, _, names in os.walk(root) for n in names if n.startswith("part-")}
+    jobs.archive_lines(lines, root, 0)
+    before = files()
+    jobs.archive_lines(lines.repartition(3), root, 0)
+    assert files() == before and len(before) == 4
+    jobs.archive_lines(lines.where("offset = 0"), root, 1)
+    assert before < files() and jobs.read_archive(spark, root).count() == 82
