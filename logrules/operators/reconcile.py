@@ -150,7 +150,12 @@ def reconcile_by_batch(records: DataFrame, stored: DataFrame, seconds: int = BAT
 
 
 def order_breaks(records: DataFrame, slice_micros: int = 100_000) -> DataFrame:
-    """``batch_start`` and ``breaks``: how often an id doesn't come after the one before it in message order.
+    """``batch_start`` and ``breaks``: how often an id doesn't come after the one before it in message order."""
+    return batch_order(records, slice_micros).select("batch_start", "breaks")
+
+
+def batch_order(records: DataFrame, slice_micros: int = 100_000) -> DataFrame:
+    """Per batch: ``rows``, the position of the ``first`` (t, p, o), and ``breaks`` of the ascending order of ids.
 
     A batch is cut into slices of time. A slice is summed up by its first id, its last id and its own
     breaks, and neighbouring slices by comparing the last id of one with the first of the next, so no
@@ -159,12 +164,14 @@ def order_breaks(records: DataFrame, slice_micros: int = 100_000) -> DataFrame:
     order = ["timestamp", "partition", "offset"]
     cut = records.select("batch_start", "id", *order, F.floor(micros("timestamp") / F.lit(slice_micros)).alias("slice"))
     before = F.lag("id").over(Window.partitionBy("batch_start", "slice").orderBy(*order))
+    position = F.struct(micros("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
     slices = cut.withColumn("before", before).groupBy("batch_start", "slice").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(position).alias("at"),
         F.count_if(F.col("before") >= F.col("id")).alias("inside"),
         F.min_by("id", F.struct(*order)).alias("first"), F.max_by("id", F.struct(*order)).alias("last"))
     seam = F.lag("last").over(Window.partitionBy("batch_start").orderBy("slice")) >= F.col("first")
     return slices.withColumn("seam", F.coalesce(seam.cast("int"), F.lit(0))).groupBy("batch_start").agg(
-        F.sum(F.col("inside") + F.col("seam")).alias("breaks"))
+        F.sum("rows").alias("rows"), F.min("at").alias("first"), F.sum(F.col("inside") + F.col("seam")).alias("breaks"))
 
 
 def _rank_struct(size: Column, stored_first: int, t: Column, p: Column, o: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logrules.operators import reconcile
+from logrules.operators import batch_state, reconcile
 from logrules.operators.batch_state import batch_scope_state
 from logrules.plans import audit, streams, traffic
 from logrules.plans.ingest import valid_rows
@@ -386,3 +386,16 @@ def test_archive_replay_writes_the_same_files(spark, tmp_path):
     assert files() == before and len(before) == 4
     jobs.archive_lines(lines.where("offset = 0"), root, 1)
     assert before < files() and jobs.read_archive(spark, root).count() == 82
+
+
+def test_closed_batches_count_only_right_before_open_ones(spark):
+    # Made-up requests of one client: one every minute for an hour, of which two are in open batches.
+    second = 1_000_000
+    fields = ", ".join(f"'x' AS {c}" for c in PAYLOAD_ID[1:] if c not in ("responseCode", "responseSize"))
+    rows = spark.sql(f"SELECT 'a' AS id, id * {60 * second} AS bucket, {fields}, 200 AS responseCode, 1 AS responseSize, "
+                     "0 AS partition, id AS offset, timestamp_seconds(id * 60) AS timestamp FROM range(60)")
+    is_open = F.col("offset").isin(10, 30)
+    opened = rows.where(is_open).select("id", "bucket", F.lit("F").alias("kind"), batch_state._rank(F.col("responseSize"), 0, F.col("bucket")).alias("rank"),
+                                        batch_state._body())
+    events = batch_state._before_open(rows.where(~is_open), opened, 3600 * second)
+    assert sorted(r.bucket // (60 * second) for r in events.collect()) == [9, 10, 29, 30, 59]
