@@ -484,31 +484,36 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
         write_batch(batches, f"{root}/batches", batch_id)
         judged = s.read.parquet(batch_folder(f"{root}/batches", batch_id)).select("batch_start")
         write_batch(reports.rule_report_by_batch(emitted, judged), f"{root}/reports", batch_id)
-        write_batch(last_per_batch(emitted), f"{root}/index", batch_id)
-        if client_factory is not None:
-            # Clients that the refolded batches emit now, or did before they were refolded. Those that
-            # no batch emits any more leave the index.
-            sent = s.read.parquet(f"{root}/index").where(F.col("batch_id").between(base_version, batch_id)).select("id").distinct()
-            emits = _current(s, root, "index").select("id").distinct()
-            kept = versions.read(batch_id + 1).join(sent.join(emits, "id", "left_semi"), "id", "left_semi")
-            gone = sent.join(emits, "id", "left_anti").withColumn("action", F.lit("delete"))
-            apply_changes(kept.select(*LINE_FIELDS, F.lit("update").alias("action")).unionByName(gone, allowMissingColumns=True), client_factory)
         emitted.unpersist()
+        write_batch(changed_documents(batch_id, base_version), f"{root}/index", batch_id)
+        if client_factory is not None:
+            docs = s.read.parquet(batch_folder(f"{root}/index", batch_id))
+            action = F.when(F.col("indexed_batch").isNull(), F.lit("delete")).otherwise(F.lit("update")).alias("action")
+            apply_changes(docs.select(*LINE_FIELDS, action), client_factory)
+
+    def changed_documents(batch_id: int, base_version: int) -> DataFrame:
+        """Documents of the clients that the refolded batches emit, or did before they were refolded.
+
+        Every refolded batch is later than all others, so it alone says when its clients were indexed
+        last. Clients it no longer emits go back to an earlier batch, or leave the index (null).
+        """
+        last = F.max("batch_start").alias("indexed_batch")
+        emits = spark.read.parquet(batch_folder(f"{root}/reports", batch_id)).where("rule = 'id_repetitions'").groupBy("id").agg(last)
+        if base_version < batch_id:
+            sent = _output(spark, root, "index").where(F.col("batch_id").between(base_version, batch_id - 1)).select("id").distinct()
+            lost = sent.join(emits, "id", "left_anti")
+            earlier = _current(spark, root, "reports").where("rule = 'id_repetitions'").join(lost, "id", "left_semi").groupBy("id").agg(last)
+            emits = emits.unionByName(lost.join(earlier, "id", "left"))
+        return versions.read(batch_id + 1).select(*LINE_FIELDS).join(emits, "id")
 
     return _start(stream, run, checkpoint, trigger)
 
 
-def last_per_batch(emitted: DataFrame) -> DataFrame:
-    """Each batch's last emitted record of every client, in message order."""
-    last = F.max(F.struct("timestamp", "partition", "offset", *PAYLOAD_FIELDS)).alias("last")
-    return emitted.groupBy("batch_start", "id").agg(last).select("batch_start", "id", "last.*")
-
-
 _BATCH_OUTPUTS = {
     "batches": "batch_start timestamp, batch_id long",
     "reports": "batch_start timestamp, rule string, partition int, offset long, id string, userAgent string, value long, batch_id long",
-    "index": "batch_start timestamp, id string, timestamp timestamp, partition int, offset long, date string, requestType string, "
-             "requestPage string, httpProtocolVersion string, responseCode int, responseSize int, userAgent string, batch_id long",
+    "index": "id string, date string, requestType string, requestPage string, httpProtocolVersion string, responseCode int, "
+             "responseSize int, userAgent string, indexed_batch timestamp, batch_id long",
 }
 
 
@@ -533,6 +538,6 @@ def current_reports(spark, root: str) -> DataFrame:
 
 def current_index(spark, root: str) -> DataFrame:
     """One document per client with ``indexed_batch``, the batch that wrote it last."""
-    last = F.max(F.struct("batch_start", "timestamp", "partition", "offset", *PAYLOAD_FIELDS)).alias("last")
-    return _current(spark, root, "index").groupBy("id").agg(last).select(
-        "id", *[f"last.{c}" for c in PAYLOAD_FIELDS], F.col("last.batch_start").alias("indexed_batch"))
+    last = F.max(F.struct("batch_id", "indexed_batch", *PAYLOAD_FIELDS)).alias("last")
+    return _output(spark, root, "index").groupBy("id").agg(last).where("last.indexed_batch is not null").select(
+        "id", *[f"last.{c}" for c in PAYLOAD_FIELDS], "last.indexed_batch")
