@@ -480,11 +480,9 @@ def start_access_log_by_batch(stream: DataFrame, seed: DataFrame, root: str, che
         new_through = later.agg(F.max("bucket")).first()[0]
         s.createDataFrame([(batch_id + 1, new_through, b_min)], "version long, through long, b_min long") \
             .write.mode("overwrite").parquet(f"{meta_root}/v={batch_id + 1}")
-        emitted = emitted.persist()
         write_batch(batches, f"{root}/batches", batch_id)
         judged = s.read.parquet(batch_folder(f"{root}/batches", batch_id)).select("batch_start")
         write_batch(reports.rule_report_by_batch(emitted, judged), f"{root}/reports", batch_id)
-        emitted.unpersist()
         write_batch(changed_documents(batch_id, base_version), f"{root}/index", batch_id)
         if client_factory is not None:
             docs = s.read.parquet(batch_folder(f"{root}/index", batch_id))
