@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrules.llm.words import Substrings, WordMemo, bounded_sample, by_length, portions, settled
+from logrules.llm.words import Remembering, Substrings, WordMemo, bounded_sample, by_length, portions, settled
 
 UNDETERMINED = "und"
 #: Probability of a character outside the vocabulary, the same in every language.
@@ -91,7 +91,7 @@ def fit_languages(labelled: DataFrame, model_file: str, fit_rows: int = 4000, ro
     return langs, {p: tuple(model[lang][p] for lang in langs) for p in pieces}
 
 
-class LanguageScorer:
+class LanguageScorer(Remembering):
     """Log-likelihood of texts in each language."""
 
     #: Characters after which sums are brought back to the range of a double.
@@ -146,6 +146,7 @@ class LanguageScorer:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its posterior probability."""
+        self.take_room()
         out = []
         for data in self.memo.joined([t.split() for t in texts]):
             *sums, letters = np.frombuffer(data).reshape(-1, len(self.langs) + 1).sum(axis=0)

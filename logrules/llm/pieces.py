@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logrules.llm.words import Substrings, WordMemo, by_length, portions
+from logrules.llm.words import Remembering, Substrings, WordMemo, by_length, portions
 
 SPACE = "▁"
 #: Stands for a text's own ``▁``, which is no space. No valid text holds this character.
@@ -32,7 +32,7 @@ _SIGN = "\udc00"
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 
 
-class PieceModel:
+class PieceModel(Remembering):
     """Pieces and scores of a model file with byte fallback."""
 
     def __init__(self, path: str):
@@ -160,6 +160,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts; none for an empty one."""
+        self.take_room()
         return [np.frombuffer(b, "<i4") for b in self.memo.joined(
             [_UNITS.findall(" " + t) if t else [] for t in texts])]
 

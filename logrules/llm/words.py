@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +41,52 @@ class WordMemo(dict):
         super().__init__()
         self.make, self.limit = make, limit
 
-    def joined(self, lists: list[list[str]]) -> list[bytes]:
-        """For each list, the bytes of its words in order as one string."""
-        words = {w for words in lists for w in words}
+    @contextmanager
+    def _holding(self, words: Collection[str]) -> Iterator[None]:
+        """All of ``words``, which are distinct, can be looked up inside."""
         unseen = [w for w in words if w not in self]
         if len(self) + len(unseen) > self.limit:
             self.clear()
             unseen = list(words)
         self.update(zip(unseen, self.make(unseen)))
-        found = [b"".join(map(self.__getitem__, words)) for words in lists]
+        yield
         for word in unseen:
             if len(word) > self.LONGEST:
                 del self[word]
-        return found
+
+    def each(self, words: list[str]) -> list[bytes]:
+        """The bytes of each of ``words``, which are distinct."""
+        with self._holding(words):
+            return list(map(self.__getitem__, words))
+
+    def joined(self, lists: list[list[str]]) -> list[bytes]:
+        """For each list, the bytes of its words in order as one string."""
+        with self._holding({w for words in lists for w in words}):
+            return [b"".join(map(self.__getitem__, words)) for words in lists]
+
+
+class Remembering:
+    """Something that keeps word memos between the tasks of a worker, which has room for those of one task.
+
+    A worker outlives the step that started it. Without :meth:`take_room` the memos of every
+    earlier step would stay beside those of the current one.
+    """
+
+    _last_task: WeakKeyDictionary[Remembering, int] = WeakKeyDictionary()
+
+    def memos(self) -> list[WordMemo]:
+        return [m for m in vars(self).values() if isinstance(m, WordMemo)]
+
+    def take_room(self) -> None:
+        """Empty the memos that the current task has not used, other than this object's own."""
+        task = context.taskAttemptId() if (context := TaskContext.get()) else -1
+        if self._last_task.get(self) != task:
+            for other, last in list(self._last_task.items()):
+                if other is not self and last != task:
+                    for memo in other.memos():
+                        memo.clear()
+                    del self._last_task[other]
+            self._last_task[self] = task
 
 
 def portions(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from types import SimpleNamespace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from logrules.llm import (components, files, jobs, language, mixing, neighbours, pieces, quality, sharding, simhash, token_files,
                           toxicity, warc)
-from logrules.llm.words import WordMemo, tokenizer_file
+from logrules.llm.words import Remembering, WordMemo, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string"
 PIECES, WORDS = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -122,6 +123,24 @@ def test_token_files_hold_what_the_library_encodes(spark, docs, tmp_path):
         start += r.n_tokens
 
 
+def test_a_worker_remembers_the_words_of_its_current_task_only(monkeypatch):
+    class Lengths(Remembering):
+        def __init__(self):
+            self.memo = WordMemo(lambda words: [bytes([len(w)]) for w in words], 100)
+
+        def run(self, task):
+            monkeypatch.setattr("logrules.llm.words.TaskContext.get", lambda: SimpleNamespace(taskAttemptId=lambda: task))
+            self.take_room()
+            return self.memo.each(["one", "three"])
+
+    first, second = Lengths(), Lengths()
+    assert first.run(1) == second.run(1) == [b"\3", b"\5"]
+    assert len(first.memo) == len(second.memo) == 2  # one task uses both
+    first.run(2)
+    assert (len(first.memo), len(second.memo)) == (2, 0)
+    assert second.run(3) == [b"\3", b"\5"] and not first.memo
+
+
 def test_vocabulary_with_white_space_in_tokens_is_refused():
     with pytest.raises(ValueError, match="white space"):
         token_files.WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
