@@ -14,16 +14,18 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logrules.llm.files import located, own_file
-from logrules.llm.words import WORD, WordMemo, portions, settled
+from logrules.llm.words import Remembering, WordMemo, portions, settled
 
 BLOCK_IDS = 65_536
 
@@ -44,33 +46,61 @@ def unpack(data: bytes, n: int, bits: int) -> np.ndarray:
     return each.astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-class WordTokenizer:
+class WordTokenizer(Remembering):
     """A tokenizer that drops white space, applied to each distinct word once.
 
     White space always ends a token, so a text's ids are those of its words in a row.
     """
 
+    #: So many words are encoded at once, which takes half the time of one by one.
+    GROUP = 200
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.encode("a b", add_special_tokens=False).ids != self._plain(["a", "b"]):
             raise ValueError(f"{path} keeps white space in its tokens; words can't be encoded apart")
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.mark, self.mark_id = self._rare_word()
         self.words = WordMemo(self._encode, 1_000_000)
 
     def _plain(self, words: list[str]) -> list[int]:
         return [i for word in words for i in self.tokenizer.encode(word, add_special_tokens=False).ids]
 
+    def _rare_word(self) -> tuple[str, int]:
+        """A word with an id of its own that texts hardly hold: a control character, else the last in the vocabulary."""
+        vocabulary = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size() - 1, -1, -1))
+        # A token can have a sign for the end of a word after its letters.
+        letters = (found[0] for token in vocabulary if (found := re.search(r"[^\W\d_]+", token)))
+        for word in chain("\x01\x02\x03\x04", letters):
+            if len(ids := self._plain([word])) == 1:
+                return word, ids[0]
+        raise ValueError("no word has an id of its own")
+
     def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            ids = found.ids
-            yield struct.pack(f"<{len(ids)}I", *ids)
+        """The ids of each word. A rare word stands between neighbours, so its id shows where each one ends."""
+        groups = [words[i:i + self.GROUP] for i in range(0, len(words), self.GROUP)]
+        between = f" {self.mark} "
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) for g in groups],
+                                                                         add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+            if len(ends) == len(group) - 1:
+                data = ids.tobytes()
+                yield from (data[i:j] for i, j in zip([0, *(e + 4 for e in ends)], [*ends, len(data)]))
+            else:  # the rare word is among them
+                yield from (np.array(self._plain([word]), "<u4").tobytes() for word in group)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, four bytes each."""
-        # str.split also cuts at four control characters that are no white space to the tokenizer.
-        return self.words.joined([re.findall(WORD, t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
-                                  for t in texts])
+        self.take_room()
+        lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = lists.flatten().dictionary_encode()
+        # A row per word in the order of the texts, so their bytes lie in a row.
+        ids = pa.array(self.words.each(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.frombuffer(lists.buffers()[1], np.int32)[:len(texts) + 1]].tolist()
+        return [bytes(memoryview(data or b"")[i:j]) for i, j in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -100,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 path = own_file(folder, ".ids")
                 store, name = located(path)
                 out = store.open_output_stream(name)
-            encoded = (ids + end for part in portions(batch.column(1)) for ids in tokenizer.encode(part))
+            encoded = (ids + end for part in portions(batch.column(1), 4_000_000) for ids in tokenizer.encode(part))
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
                 doc_ids.append(doc_id)
                 counts.append(len(ids) // 4)

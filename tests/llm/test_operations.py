@@ -123,6 +123,15 @@ def test_token_files_hold_what_the_library_encodes(spark, docs, tmp_path):
         start += r.n_tokens
 
 
+def test_words_encoded_side_by_side_keep_their_own_ids():
+    tokenizer = token_files.WordTokenizer(tokenizer_file(WORDS))
+    # Made up for the test: the mark between words as a word and inside one, separators that end no word, no words.
+    texts = ["", f"one {tokenizer.mark} two,three", f"x{tokenizer.mark}y z", "a\x1cb c\x0bd", " \n ", "日本　語 I'LL 12"]
+    want = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts)] == want
+    assert [np.frombuffer(ids, "<u4").tolist() for t in texts for ids in tokenizer.encode([t])] == want
+
+
 def test_a_worker_remembers_the_words_of_its_current_task_only(monkeypatch):
     class Lengths(Remembering):
         def __init__(self):
