@@ -263,7 +263,7 @@ def test_mixing_keeps_every_share():
 
 def test_spark_names_of_s3_are_understood(monkeypatch):
     asked = []
-    monkeypatch.setattr(files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=asked.append)))
+    monkeypatch.setattr("logrules.sources.storage.fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=asked.append)))
     for name in ("s3a://bucket/x", "s3n://bucket/x", "s3://bucket/x"):
         files.located(name)
     assert asked == ["s3://bucket/x"] * 3
