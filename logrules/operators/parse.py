@@ -25,24 +25,27 @@ def split_fields(line: Column, delimiter: str = FIELD_DELIMITER) -> Column:
     return F.split(line, re.escape(delimiter), -1)
 
 
-def tag_lines(lines: DataFrame, line_col: str = "line", delimiter: str = FIELD_DELIMITER) -> DataFrame:
-    """Add the eight typed fields and ``reject_reason`` (null for a valid line).
-
-    Reasons, first match wins: ``too_few_fields`` (null line or fewer than
-    eight fields), ``bad_response_code``, ``bad_response_size``.
-    """
-    fields = lines.withColumn("_fields", split_fields(F.col(line_col), delimiter))
-    f = F.col("_fields")
+def _typed(line: Column, f: Column) -> list[Column]:
+    """The eight typed fields of a split line and the reason to reject it (null if valid)."""
     code = int32_text(F.get(f, 5))
     size = int32_text(F.get(f, 6))
-    reason = (F.when(F.col(line_col).isNull() | (F.size(f) < len(LINE_FIELDS)), F.lit("too_few_fields"))
+    reason = (F.when(line.isNull() | (F.size(f) < len(LINE_FIELDS)), F.lit("too_few_fields"))
               .when(code.isNull(), F.lit("bad_response_code"))
               .when(size.isNull(), F.lit("bad_response_size")))
     typed = [F.get(f, i).alias(name) for i, name in enumerate(LINE_FIELDS)]
     typed[5] = code.alias("responseCode")
     typed[6] = size.alias("responseSize")
-    keep = [c for c in lines.columns]
-    return fields.select(*keep, *typed, reason.alias(REASON))
+    return [*typed, reason.alias(REASON)]
+
+
+def tag_lines(lines: DataFrame, line_col: str = "line", delimiter: str = FIELD_DELIMITER) -> DataFrame:
+    """Add the eight typed fields and ``reject_reason`` (null for a valid line).
+
+    Reasons, first match wins: ``too_few_fields`` (null line or fewer than
+    eight fields), ``bad_response_code``, ``bad_response_size``.
+    """
+    fields = lines.withColumn("_fields", split_fields(F.col(line_col), delimiter))
+    return fields.select(*lines.columns, *_typed(F.col(line_col), F.col("_fields")))
 
 
 def parsed_messages(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC) -> DataFrame:
@@ -78,10 +81,24 @@ def rejected_lines(messages: DataFrame, topic: str = ACCESS_LOG_TOPIC) -> DataFr
         "partition", "offset", "timestamp", F.col("line").alias("raw"), F.col(REASON).alias("reason")))
 
 
-def parse_stream_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split already-deduplicated lines into (valid records, rejects)."""
-    tagged = tag_lines(lines)
-    valid = tagged.where(F.col(REASON).isNull()).select(*RECORD_COLUMNS)
-    rejects = tagged.where(F.col(REASON).isNotNull()).select(
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(Valid records, rejects) of what :func:`tag_lines` gave; persist that first, so lines are parsed once for both."""
+    return tagged.where(F.col(REASON).isNull()).select(*RECORD_COLUMNS), tagged.where(F.col(REASON).isNotNull()).select(
         "partition", "offset", "timestamp", F.col("line").alias("raw"), F.col(REASON).alias("reason"))
-    return valid, rejects
+
+
+def parse_stream_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split already-deduplicated lines into (valid records, rejects).
+
+    A plain filter on the reason would be moved before the parsing and split each line once per use
+    of a field. Here a line gives its parsed fields as a list of one or none, so it's split once.
+    """
+    def parsed(ok: bool, *columns: str) -> DataFrame:
+        given = [c for c in lines.columns if c != "line"]
+        fields = lines.select(*given, "line", split_fields(F.col("line")).alias("_fields"))
+        tagged = _typed(F.col("line"), F.col("_fields"))
+        kept = F.filter(F.array(F.struct(*tagged)), lambda r: r[REASON].isNull() if ok else r[REASON].isNotNull())
+        return fields.select(*given, "line", F.inline(kept)).select(*columns)
+
+    return parsed(True, *RECORD_COLUMNS), parsed(False, "partition", "offset", "timestamp", "line", REASON) \
+        .withColumnsRenamed({"line": "raw", REASON: "reason"})

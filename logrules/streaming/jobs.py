@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logrules.functions import floor_time, micros, parse_log_date
 from logrules.operators import reconcile, reports
 from logrules.operators.documents import IndexClient, apply_changes, publish
-from logrules.operators.parse import parse_stream_lines
+from logrules.operators.parse import REASON, parse_stream_lines, split_tagged, tag_lines
 from logrules.operators.state import KeyValueClient, pairs_from_state, write_pairs
 from logrules.schema import ACCESS_LOG_TOPIC, BATCH_SECONDS, LINE_FIELDS, PAYLOAD_FIELDS, RECORD_COLUMNS, SITE_PAGES_TOPIC
 from logrules.sources.storage import located
@@ -346,12 +346,12 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
         lines = _lines(fresh)
         if archive:
             archive_lines(lines, f"{root}/archive", batch_id)
-        valid, rejects = parse_stream_lines(lines)
+        tagged = tag_lines(lines).withColumn("line", F.when(F.col(REASON).isNotNull(), F.col("line"))).persist()
+        valid, rejects = split_tagged(tagged)
         write_batch(rejects, f"{root}/quarantine", batch_id)
-        valid = valid.persist()
         if not valid.isEmpty():
             judge(valid, batch_id)
-        valid.unpersist()
+        tagged.unpersist()
         fresh.unpersist()
 
     def judge(valid: DataFrame, batch_id: int) -> None:
@@ -363,9 +363,12 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
         todo = valid if again is None else valid.select(*RECORD_COLUMNS).unionByName(again)
         judged = reconcile.judge_against_versions(todo, now).withColumn("hour", F.unix_seconds(floor_time("timestamp", 3600))) \
             .withColumn("mb", F.lit(int(batch_id)))
-        judged.repartitionByRange(versions.spark.sparkContext.defaultParallelism, "hour", "partition", "offset") \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "mb").parquet(f"{root}/judged")
-        emitted = judged.where("emitted is not null").select("partition", "offset", "timestamp", "id", "emitted.*").persist()
+        # Judging is the dearest step. Nothing samples it before the write, and what it emits is read back.
+        judged.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("hour", "mb").parquet(f"{root}/judged")
+        emitted = versions.spark.read.schema(judged.schema).option("basePath", f"{root}/judged") \
+            .parquet(f"{root}/judged/hour=*/mb={int(batch_id)}").where("emitted is not null") \
+            .select("partition", "offset", "timestamp", "id", "emitted.*")
         write_batch(reports.rule_report(emitted), f"{root}/reports", batch_id)
         current = _last_versions(now)
         if store_factory is not None:
@@ -375,7 +378,6 @@ def start_access_log_by_key(stream: DataFrame, seed: DataFrame, root: str, check
             write_batch(docs, f"{root}/index", batch_id)
             if client_factory is not None:
                 publish(docs, client_factory)
-        emitted.unpersist()
         now.unpersist()
         versions.drop_before(batch_id)
 

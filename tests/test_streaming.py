@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from logrules.operators import batch_state, reconcile
 from logrules.operators.batch_state import batch_scope_state
+from logrules.operators.parse import parse_stream_lines
 from logrules.plans import audit, streams, traffic
 from logrules.plans.ingest import valid_rows
 from logrules.sources.state_store import stored_records
@@ -399,3 +400,17 @@ def test_closed_batches_count_only_right_before_open_ones(spark):
                                         batch_state._body())
     events = batch_state._before_open(rows.where(~is_open), opened, 3600 * second)
     assert sorted(r.bucket // (60 * second) for r in events.collect()) == [9, 10, 29, 30, 59]
+
+
+def test_stream_lines_are_split_once(spark):
+    # Made-up lines; the columns come from a range, so Spark can't work them out while it plans.
+    line = F.concat_ws("||", F.col("id"), *[F.lit(v) for v in ("d", "GET", "/", "HTTP/1.1")],
+                       F.when(F.col("id") == 1, "x").otherwise("200"), F.lit("5"), F.lit("agent"))
+    lines = spark.range(3).select(F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                  F.timestamp_seconds("id").alias("timestamp"), line.alias("line"))
+    valid, rejects = parse_stream_lines(lines)
+    assert sorted((r.offset, r.id, r.responseCode, r.userAgent) for r in valid.collect()) == [(0, "0", 200, "agent"), (2, "2", 200, "agent")]
+    assert [(r.offset, r.raw, r.reason) for r in rejects.collect()] == [
+        (1, "1||d||GET||/||HTTP/1.1||x||5||agent", "bad_response_code")]
+    for df in (valid, rejects):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
