@@ -120,25 +120,24 @@ def reconcile_by_batch(records: DataFrame, stored: DataFrame, seconds: int = BAT
     """One verdict per batch for all of its records.
 
     The gate is open when every row's id is stored and the ids strictly
-    ascend in message order. Most batches fail the cheap tests (a repeated id
-    or an unknown id) in one aggregation; only the remaining candidates,
-    whose ids are all distinct, get the ordered check.
+    ascend in message order. The order is checked first, on ids and positions
+    alone. Only batches in order, which hold a client once, have their records
+    compared with the stored ones, so a busy client's records don't meet in one
+    task of the join.
     """
-    a = with_batch(align_with_state(records, stored), seconds)
+    batched = with_batch(records, seconds)
+    order = batch_order(batched).select("batch_start", "rows", "breaks")
+    in_order = order.where(F.col("breaks") == 0).select("batch_start")
     first = F.min(F.struct(micros("timestamp").alias("t"), F.col("partition").alias("p"),
                            F.col("offset").alias("o"), F.col("responseSize").alias("size"),
                            F.col("s_responseSize").alias("stored_size")))
-    per_batch = a.groupBy("batch_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id").alias("ids"),
+    compared = align_with_state(batched.join(in_order, "batch_start", "left_semi"), stored).groupBy("batch_start").agg(
         F.bool_and("has_stored").alias("all_stored"),
         F.bool_and(F.coalesce(_all_equal(), F.lit(False))).alias("all_equal"),
         F.bool_and(F.coalesce(F.col("responseCode") == F.col("s_responseCode"), F.lit(False))).alias("codes_equal"),
         first.alias("first"))
-    candidates = per_batch.where(F.col("all_stored") & (F.col("rows") == F.col("ids"))).select("batch_start")
-    breaks = order_breaks(a.join(candidates, "batch_start", "left_semi"))
-    b = per_batch.join(breaks, "batch_start", "left")
-    gate = F.col("all_stored") & (F.col("rows") == F.col("ids")) & (F.col("breaks") == 0)
+    b = order.join(compared, "batch_start", "left")
+    gate = F.col("all_stored")  # null for batches out of order
     v = (F.when(~F.coalesce(gate, F.lit(False)), F.lit("passthrough"))
          .when(F.col("all_equal"), F.lit("identical"))
          .when(F.col("codes_equal") & (F.col("first.size") == F.col("first.stored_size")), F.lit("same_response"))

@@ -132,3 +132,20 @@ def test_one_row_batches_agree_across_scopes(spark):
     by_key = {r.offset: r.verdict for r in reconcile.reconcile_by_key(recs, _stored(spark, STATE)).collect()}
     by_batch = reconcile.reconcile_by_batch(recs, _stored(spark, STATE)).orderBy("batch_start").collect()
     assert [b.verdict for b in by_batch] == [by_key[i] for i in range(3)]
+
+
+def test_only_batches_in_order_are_compared_with_stored_records(spark, monkeypatch):
+    # Made-up records: a busy client fills the first batch, the second is in order.
+    fields = "date string, requestType string, requestPage string, httpProtocolVersion string, responseCode int, responseSize int, userAgent string"
+    payload = ("d", "GET", "/", "HTTP/1.1", 200, 5, "agent")
+    at = lambda s: dt.datetime(2026, 3, 1, 0, 0, s, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame([(0, n, at(n), "busy", *payload) for n in range(9)]
+                                    + [(0, 20, at(20), "a", *payload), (0, 21, at(21), "busy", *payload)],
+                                    f"partition int, offset long, timestamp timestamp, id string, {fields}")
+    stored = spark.createDataFrame([(i, *payload) for i in ("a", "busy")], f"id string, {fields}")
+    compared = []
+    align = reconcile.align_with_state
+    monkeypatch.setattr(reconcile, "align_with_state", lambda rows, s: compared.append(rows) or align(rows, s))
+    found = reconcile.reconcile_by_batch(records, stored)
+    assert [tuple(r)[1:] for r in found.orderBy("batch_start").collect()] == [(9, "passthrough", 9), (2, "identical", 0)]
+    assert sorted(r.offset for rows in compared for r in rows.collect()) == [20, 21]
