@@ -55,9 +55,16 @@ class WordMemo(dict):
                 del self[word]
 
     def each(self, words: list[str]) -> list[bytes]:
-        """The bytes of each of ``words``, which are distinct."""
-        with self._holding(words):
-            return list(map(self.__getitem__, words))
+        """The bytes of each of ``words``, which are distinct; each is looked up once, as most of the time goes there."""
+        found = list(map(self.get, words))
+        if unseen := [w for w, data in zip(words, found) if data is None]:
+            made = list(self.make(unseen))
+            if len(self) + len(unseen) > self.limit:
+                self.clear()
+            self.update((w, data) for w, data in zip(unseen, made) if len(w) <= self.LONGEST)
+            new = iter(made)
+            found = [next(new) if data is None else data for data in found]
+        return found
 
     def joined(self, lists: list[list[str]]) -> list[bytes]:
         """For each list, the bytes of its words in order as one string."""

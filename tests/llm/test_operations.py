@@ -311,3 +311,11 @@ def test_lexicon_learns_from_very_long_texts(spark):
     # Made-up labels on texts of 200,000 words; time must grow with their length, not its square.
     rows = [(i, f"start {i} " + "word " * 200_000, i % 2) for i in range(2)]
     assert toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).weights == {}
+
+
+def test_a_full_memo_does_not_compute_words_at_hand_again():
+    asked = []
+    memo = WordMemo(lambda words: asked.extend(words) or [w.encode() for w in words], 3)
+    assert memo.each(["a", "b", "c"]) == [b"a", b"b", b"c"]
+    assert memo.each(["d", "a", "e" * 100]) == [b"d", b"a", b"e" * 100]
+    assert asked == ["a", "b", "c", "d", "e" * 100] and len(memo) <= 3
